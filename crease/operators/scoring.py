@@ -300,3 +300,42 @@ def batter_phase_strike_rate(events: DataFrame) -> DataFrame:
         .agg(_runs("runs_batter").alias("runs"), F.count(F.lit(1)).alias("balls"))
         .withColumn("strike_rate", strike_rate("runs", "balls"))
     )
+
+
+def partnerships(events: DataFrame) -> DataFrame:
+    """Per innings and pair of batters at the crease (unordered, ``batter_a``
+    sorting first): deliveries, runs (delivery totals, extras included), legal
+    balls and run rate. Deliveries missing either batter, or naming the same
+    player twice, are left out."""
+    a, b = F.col("batsman"), F.col("non_striker")
+    return (
+        events.where(a.isNotNull() & b.isNotNull() & (a != b))
+        .groupBy(
+            "match_id",
+            "inning",
+            F.least(a, b).alias("batter_a"),
+            F.greatest(a, b).alias("batter_b"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            _runs("runs_total").alias("runs"),
+            _legal_sum().alias("legal_balls"),
+        )
+        .withColumn("run_rate", runs_per_over("runs", "legal_balls"))
+    )
+
+
+# Runs off the bat counted as separate scoring shots, with their column names.
+SCORING_SHOTS = ((0, "dots"), (1, "ones"), (2, "twos"), (3, "threes"), (4, "fours"), (6, "sixes"))
+
+
+def scoring_shots(events: DataFrame) -> DataFrame:
+    """Per batter across all matches: balls faced, how many produced 0, 1, 2,
+    3, 4 and 6 runs off the bat, and the share of balls hit for four or six."""
+    shots = [_count_if(F.col("runs_batter") == v).alias(name) for v, name in SCORING_SHOTS]
+    return (
+        events.where(F.col("batsman").isNotNull())
+        .groupBy(F.col("batsman").alias("player_name"))
+        .agg(F.count(F.lit(1)).alias("balls"), *shots)
+        .withColumn("boundary_pct", percentage(F.col("fours") + F.col("sixes"), "balls"))
+    )

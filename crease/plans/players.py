@@ -85,6 +85,16 @@ def death_over_specialists(
     )
 
 
+def partnerships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs, legal balls and run rate of every batting pair in every innings."""
+    return scoring.partnerships(_events(spark, tables_dir))
+
+
+def scoring_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each batter's balls broken down by runs off the bat, with boundary share."""
+    return scoring.scoring_shots(_events(spark, tables_dir))
+
+
 def team_phase_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run rate of each batting team in each phase across its matches."""
     return scoring.team_phase_rates(_events(spark, tables_dir))
