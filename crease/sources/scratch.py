@@ -3,7 +3,8 @@
 Output folders live under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so every executor and a restarted driver see the same
 files. Only when the setting is absent and Spark runs in local mode (tests, a
-laptop) does this module pick a local folder and record it on the session.
+laptop) does this module pick a local folder and make it the context's
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -22,18 +23,15 @@ def shared_root(spark: SparkSession) -> str:
     Raises when none is configured on a cluster: a machine-local folder would
     not be visible to other executors or survive their loss.
     """
-    root = spark.conf.get(_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(_CONF, None) or sc.getCheckpointDir()
     if not root:
-        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"set {_CONF} to a shared folder (for example on HDFS or an object store)"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="crease-"))
         root = sc.getCheckpointDir()
-        if not root:
-            if not sc.master.startswith("local"):
-                raise RuntimeError(
-                    f"set {_CONF} to a shared folder (for example on HDFS or an object store)"
-                )
-            root = tempfile.mkdtemp(prefix="crease-")
-            sc.setCheckpointDir(root)
-        spark.conf.set(_CONF, root)
     return root.rstrip("/")
 
 
