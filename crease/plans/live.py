@@ -10,6 +10,8 @@ processing-time trigger on a Kafka source.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.functions.schemas import BRONZE_SCHEMA
@@ -53,79 +55,95 @@ def live_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         {
             "bronze": sinks.read_table(spark, f"{work}/bronze", BRONZE_SCHEMA),
-            "team": spark.read.parquet(f"{work}/live/team"),
-            "batters": spark.read.parquet(f"{work}/live/batters"),
-            "bowlers": spark.read.parquet(f"{work}/live/bowlers"),
+            "team": live.current_rows(spark, f"{work}/live/team", live.TEAM_KEYS),
+            "batters": live.current_rows(spark, f"{work}/live/batters", live.BATTING_KEYS),
+            "bowlers": live.current_rows(spark, f"{work}/live/bowlers", live.BOWLING_KEYS),
         },
     )
 
 
-def _running(spark: SparkSession, tables_dir: str, name: str, build, watermark=None, then=None):
-    work = scratch.work_dir(spark, f"live-{name}")
+def _running(
+    spark: SparkSession,
+    tables_dir: str,
+    build: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    watermark: str | None = None,
+    then: Callable[[SparkSession, str], None] | None = None,
+) -> tuple[str, DataFrame]:
+    """Drain the feed through one running total kept as a changelog; returns
+    the changelog folder and the current rows."""
+    work = scratch.work_dir(spark, "live-total")
     events = ingest.bronze_events(feed_stream(spark, tables_dir))
     if watermark:
         events = events.withWatermark("event_time", watermark)
-    q = live.start_snapshot(build(events), f"{work}/{name}", f"{work}/checkpoint", DRAIN, then=then)
+    table = f"{work}/changelog"
+    q = live.start_changelog(build(events), table, f"{work}/checkpoint", DRAIN, then=then)
     live.drain([q])
-    return work
+    return table, live.current_rows(spark, table, keys)
 
 
 def live_team_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final running innings score after the whole feed has streamed in."""
-    work = _running(spark, tables_dir, "team", live.team_score)
-    return spark.read.parquet(f"{work}/team")
+    return _running(spark, tables_dir, live.team_score, live.TEAM_KEYS)[1]
 
 
 def live_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running innings score with a two-minute event-time delay declared; late
     records still count because no grouping key is an event-time column."""
-    work = _running(spark, tables_dir, "team", live.team_score, watermark=live.WATERMARK_DELAY)
-    return spark.read.parquet(f"{work}/team")
+    return _running(
+        spark, tables_dir, live.team_score, live.TEAM_KEYS, watermark=live.WATERMARK_DELAY
+    )[1]
 
 
 def live_batting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final running batter totals per match, innings and batter."""
-    work = _running(spark, tables_dir, "batters", live.batting)
-    return spark.read.parquet(f"{work}/batters")
+    return _running(spark, tables_dir, live.batting, live.BATTING_KEYS)[1]
 
 
 def live_bowling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final running bowler totals per match, innings and bowler."""
-    work = _running(spark, tables_dir, "bowlers", live.bowling)
-    return spark.read.parquet(f"{work}/bowlers")
+    return _running(spark, tables_dir, live.bowling, live.BOWLING_KEYS)[1]
 
 
 def live_phase_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final running runs, legal balls and run rate per match, team, phase."""
-    work = _running(spark, tables_dir, "phases", live.phase_totals)
-    return spark.read.parquet(f"{work}/phases")
+    return _running(spark, tables_dir, live.phase_totals, live.PHASE_KEYS)[1]
+
+
+def _batters_now(spark: SparkSession, changelog: str) -> DataFrame:
+    return live.current_rows(spark, changelog, live.BATTER_MATCH_KEYS)
 
 
-def _write_batting_alerts(spark: SparkSession, snapshot: str) -> None:
-    scored = outliers.score_global(spark.read.parquet(snapshot), "strike_rate", "sr_z_score")
+def refresh_batting_alerts(spark: SparkSession, changelog: str) -> None:
+    """Re-score the current per-match batter totals; replaces ``<changelog>-alerts``."""
+    scored = outliers.score_global(_batters_now(spark, changelog), "strike_rate", "sr_z_score")
     alerts = scored.where(is_outlier("sr_z_score")).select(
         "player_name", "match_id", "strike_rate", "sr_z_score"
     )
-    alerts.write.mode("overwrite").parquet(f"{snapshot}-alerts")
+    alerts.write.mode("overwrite").parquet(f"{changelog}-alerts")
 
 
-def _write_leaderboard(spark: SparkSession, snapshot: str) -> None:
-    leading_batters(spark.read.parquet(snapshot)).write.mode("overwrite").parquet(
-        f"{snapshot}-top"
+def refresh_leaderboard(spark: SparkSession, changelog: str) -> None:
+    """Re-rank the current per-match batter totals; replaces ``<changelog>-top``."""
+    leading_batters(_batters_now(spark, changelog)).write.mode("overwrite").parquet(
+        f"{changelog}-top"
     )
 
 
 def live_batting_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batting outlier alerts kept current as records arrive: after each
     micro-batch the per-match batter totals are re-scored."""
-    work = _running(
-        spark, tables_dir, "batters", live.batter_match_totals, then=_write_batting_alerts
+    table, _ = _running(
+        spark, tables_dir, live.batter_match_totals, live.BATTER_MATCH_KEYS,
+        then=refresh_batting_alerts,
     )
-    return spark.read.parquet(f"{work}/batters-alerts")
+    return spark.read.parquet(f"{table}-alerts")
 
 
 def live_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-match top five batters kept current as records arrive."""
-    work = _running(spark, tables_dir, "batters", live.batter_match_totals, then=_write_leaderboard)
-    return spark.read.parquet(f"{work}/batters-top")
-
+    table, _ = _running(
+        spark, tables_dir, live.batter_match_totals, live.BATTER_MATCH_KEYS,
+        then=refresh_leaderboard,
+    )
+    return spark.read.parquet(f"{table}-top")

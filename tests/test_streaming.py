@@ -12,7 +12,7 @@ from crease.streaming.ingest import DRAIN
 from frames import diff, spark_rows
 
 
-def publish(spark, folder, rows, ts=None):
+def publish(spark, folder, rows):
     df = events(spark, rows)
     transport.publish_to_folder(codec.encode_events(df), folder)
 
@@ -37,9 +37,8 @@ def test_live_totals_equal_batch_with_late_rows(spark, scratch_dir):
     batch2 = [delivery(over=1, ball=1, runs_batter=4, runs_total=4, extras_wides=None)]
     late = [delivery(over=0, ball=7, runs_batter=6, runs_total=6,
                      event_time=T0 - timedelta(hours=2))]  # two hours late
-    queries = {}
     out, cp = f"{scratch_dir}/live", f"{scratch_dir}/cp"
-    for i, rows in enumerate([batch1, batch2, late]):
+    for rows in (batch1, batch2, late):
         publish(spark, topic, rows)
         stream = ingest.bronze_events(transport.read_folder_stream(spark, topic)).withWatermark(
             "event_time", live.WATERMARK_DELAY
@@ -62,8 +61,8 @@ def test_fanout_counts(spark, scratch_dir):
         f"{scratch_dir}/cp", trigger=DRAIN,
     )
     live.drain(qs)
-    assert spark.read.parquet(f"{scratch_dir}/live/batters").count() == 2
-    assert spark.read.parquet(f"{scratch_dir}/live/bowlers").count() == 1
+    assert live.current_rows(spark, f"{scratch_dir}/live/batters", live.BATTING_KEYS).count() == 2
+    assert live.current_rows(spark, f"{scratch_dir}/live/bowlers", live.BOWLING_KEYS).count() == 1
     assert sinks.read_table(spark, f"{scratch_dir}/bronze", BRONZE_SCHEMA).count() == 4
 
 
@@ -79,3 +78,22 @@ def test_decoded_stream_equals_batch(spark, scratch_dir):
     live.drain([q])
     batch = live.batting(ingest.bronze_events(spark.read.parquet(topic)))
     assert diff(spark_rows(spark.read.parquet(f"{scratch_dir}/bat")), spark_rows(batch)) == ""
+
+
+def test_changelog_current_rows_equal_batch(spark, scratch_dir):
+    topic = f"{scratch_dir}/topic"
+    rows = [delivery(ball=b, batsman=f"P{b % 3}", runs_batter=b % 5, runs_total=b % 5,
+                     extras_wides=1 if b % 7 == 0 else 0) for b in range(1, 30)]
+    rows.append({c: None for c in delivery()} | {"event_time": T0})  # an all-NULL record
+    for i in range(0, len(rows), 10):
+        publish(spark, topic, rows[i : i + 10])
+    q = live.start_changelog(
+        live.bowling(ingest.bronze_events(transport.read_folder_stream(spark, topic, max_files=1))),
+        f"{scratch_dir}/log", f"{scratch_dir}/cp", DRAIN,
+    )
+    live.drain([q])
+    epochs = spark.read.parquet(f"{scratch_dir}/log").select("epoch").distinct().count()
+    assert epochs >= 3
+    batch = live.bowling(ingest.bronze_events(spark.read.parquet(topic)))
+    got = live.current_rows(spark, f"{scratch_dir}/log", live.BOWLING_KEYS)
+    assert diff(spark_rows(got), spark_rows(batch)) == ""
