@@ -47,6 +47,7 @@ def test_decode_keeps_bad_records(spark):
     assert sorted(r.value for r in q.collect()) == sorted(payloads[:2])
 
 
+# The match documents below are invented for these tests.
 def _doc(spark, docs):
     return spark.createDataFrame(docs, MATCH_DOC_SCHEMA)
 
