@@ -75,3 +75,51 @@ def match_scorecard(events: DataFrame) -> DataFrame:
         F.sum("_rows").cast("bigint").alias("deliveries"),
         F.array_sort(F.collect_list(F.when(F.col("inning").isNotNull(), card))).alias("innings"),
     )
+
+
+# A bowler's spell continues while consecutive overs they bowl in an innings
+# are at most this many overs apart (bowling from one end, every other over).
+SPELL_GAP = 2
+
+
+def bowling_spells(events: DataFrame, max_gap: int = SPELL_GAP) -> DataFrame:
+    """Spells of every bowler in every innings: runs of the bowler's overs
+    with no gap larger than ``max_gap``, numbered from 1, with first and last
+    over, overs bowled, runs conceded (delivery totals), legal balls and
+    economy.
+
+    The window runs over one row per (innings, bowler, over), so its
+    partitions hold at most the overs of one innings whatever the row count.
+    """
+    per_over = (
+        events.where(
+            F.col("match_id").isNotNull()
+            & F.col("inning").isNotNull()
+            & F.col("bowler").isNotNull()
+            & F.col("over").isNotNull()
+        )
+        .groupBy("match_id", "inning", "bowler", "over")
+        .agg(
+            F.sum(zero_if_null("runs_total")).cast("bigint").alias("_runs"),
+            F.sum(legal_delivery()).cast("bigint").alias("_legal"),
+        )
+    )
+    by_over = Window.partitionBy("match_id", "inning", "bowler").orderBy("over")
+    gap = F.col("over") - F.lag("over").over(by_over)
+    starts = per_over.withColumn(
+        "_start", F.when(gap.isNull() | (gap > max_gap), F.lit(1)).otherwise(F.lit(0))
+    )
+    numbered = starts.withColumn(
+        "spell", F.sum("_start").over(by_over.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    )
+    return (
+        numbered.groupBy("match_id", "inning", "bowler", "spell")
+        .agg(
+            F.min("over").alias("first_over"),
+            F.max("over").alias("last_over"),
+            F.count(F.lit(1)).alias("overs"),
+            F.sum("_runs").cast("bigint").alias("runs_conceded"),
+            F.sum("_legal").cast("bigint").alias("legal_balls"),
+        )
+        .withColumn("economy", runs_per_over("runs_conceded", "legal_balls"))
+    )

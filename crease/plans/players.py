@@ -115,6 +115,11 @@ def innings_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return progression.innings_progression(_events(spark, tables_dir))
 
 
+def bowling_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bowler's spells in every innings with runs, legal balls, economy."""
+    return progression.bowling_spells(_events(spark, tables_dir))
+
+
 def match_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nested per-match scorecard, one array element per innings."""
     return progression.match_scorecard(_events(spark, tables_dir))

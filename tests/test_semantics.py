@@ -134,3 +134,21 @@ def test_leading_bowlers_lowest_economy(spark):
             rows.append(delivery(bowler=name, over=i // 6, ball=i % 6 + 1, runs_batter=runs // 12, runs_total=runs // 12))
     top = leading_bowlers(scoring.bowling_stats(silver(spark, rows)))
     assert sorted(r.player_name for r in top.collect()) == ["A", "B", "C", "D", "E"]
+
+
+def test_bowling_spells_split_on_gaps(spark):
+    from crease.operators.progression import bowling_spells
+
+    rows = []
+    for o in (0, 2, 4, 9, 11, 19):
+        rows += [delivery(over=o, ball=b, bowler="Z", runs_total=1, runs_batter=1) for b in range(1, 7)]
+    rows.append(delivery(over=11, ball=7, bowler="Z", extras_wides=1, runs_extras=1, runs_total=1))
+    spells = sorted(
+        (r.spell, r.first_over, r.last_over, r.overs, r.runs_conceded, r.legal_balls, r.economy)
+        for r in bowling_spells(events(spark, rows)).collect()
+    )
+    assert spells == [
+        (1, 0, 4, 3, 18, 18, 6.0),
+        (2, 9, 11, 2, 13, 12, 6.5),
+        (3, 19, 19, 1, 6, 6, 6.0),
+    ]
