@@ -37,8 +37,16 @@ def start_bronze(
     trigger: dict | None = None,
     partition_by: tuple[str, ...] = BRONZE_PARTITIONS,
     name: str | None = None,
+    cluster: bool = True,
 ) -> StreamingQuery:
-    """Append a bronze event stream to ``table`` under ``checkpoint``."""
+    """Append a bronze event stream to ``table`` under ``checkpoint``.
+
+    With ``cluster`` each micro-batch is hash-partitioned on the partition
+    columns before writing, so a partition folder receives one file per batch
+    instead of one per source partition (hundreds, on a busy topic).
+    """
+    if cluster:
+        events = events.repartition(*partition_by)
     writer = (
         events.writeStream.outputMode("append")
         .format("parquet")
