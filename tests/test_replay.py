@@ -8,7 +8,6 @@ import os
 from pyspark.sql import functions as F
 
 from crease.functions.schemas import EVENT_COLUMNS
-from crease.operators import conform
 from crease.plans import documents as document_jobs
 from crease.plans import refresh
 from crease.sources import codec, documents, tables
