@@ -1,6 +1,6 @@
 """Command-line jobs.
 
-    python -m crease refresh  --events PATH --out DIR
+    python -m crease refresh  --events PATH --out DIR [--silver-partitions COLS]
     python -m crease publish  --docs PATH [--json] (--folder DIR | --kafka SERVERS) [--topic T]
     python -m crease ingest   (--folder DIR | --kafka SERVERS) --bronze DIR --checkpoint DIR [--once]
     python -m crease live     (--folder DIR | --kafka SERVERS) --bronze DIR --out DIR --checkpoints DIR [--once]
@@ -40,6 +40,11 @@ def main(argv: list[str] | None = None) -> int:
     r = sub.add_parser("refresh", help="batch refresh from landed events")
     r.add_argument("--events", required=True, help="Parquet dataset of landed events")
     r.add_argument("--out", required=True, help="output folder for every layer")
+    r.add_argument(
+        "--silver-partitions",
+        default=",".join(("match_id", "batting_team")),
+        help="comma-separated silver partition columns; empty for none",
+    )
 
     p = sub.add_parser("publish", help="publish match documents as delivery records")
     p.add_argument("--docs", required=True, help="Parquet table or folder of JSON documents")
@@ -65,7 +70,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"crease-{args.command}").getOrCreate()
 
     if args.command == "refresh":
-        outputs = refresh(spark.read.parquet(args.events), args.out.rstrip("/"))
+        parts = tuple(c for c in args.silver_partitions.split(",") if c)
+        outputs = refresh(spark.read.parquet(args.events), args.out.rstrip("/"), parts)
         for name, df in outputs.items():
             print(f"{name}\t{df.count()}")
     elif args.command == "publish":

@@ -52,10 +52,18 @@ def row_counts(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
 # --- stages ---------------------------------------------------------------
 
 
-def write_silver(events: DataFrame, path: str) -> DataFrame:
+def write_silver(
+    events: DataFrame, path: str, partition_by: tuple[str, ...] = SILVER_PARTITIONS
+) -> DataFrame:
     """Replace the silver table with the conformed ``events``; returns the
-    table as read back."""
-    write_table(conform.to_silver(events), path, SILVER_PARTITIONS)
+    table as read back.
+
+    The default layout (one folder per match and batting team) suits
+    per-match reads and partition upserts, but gives one folder per innings;
+    for very large histories pass coarser silver columns (``batting_team``
+    alone, ``match_phase``) or ``()`` for none.
+    """
+    write_table(conform.to_silver(events), path, partition_by)
     return read_table(events.sparkSession, path, SILVER_SCHEMA)
 
 
@@ -109,7 +117,9 @@ def write_dashboard(
     return out
 
 
-def refresh(events: DataFrame, out: str) -> dict[str, DataFrame]:
+def refresh(
+    events: DataFrame, out: str, silver_partitions: tuple[str, ...] = SILVER_PARTITIONS
+) -> dict[str, DataFrame]:
     """The whole batch refresh from landed events; returns every output as
     read back, keyed by output name.
 
@@ -118,7 +128,7 @@ def refresh(events: DataFrame, out: str) -> dict[str, DataFrame]:
     landed table once beats re-listing the silver table's one folder per
     match and team three times.
     """
-    silver = write_silver(events, f"{out}/silver")
+    silver = write_silver(events, f"{out}/silver", silver_partitions)
     gold = write_gold(conform.to_silver(events), f"{out}/gold")
     alerts = write_alerts(gold["batters"], gold["bowlers"], f"{out}/alerts")
     exports = write_dashboard(

@@ -28,3 +28,10 @@ def test_publish_then_live_once(spark, data_root, scratch_dir):
     landed = sinks.read_table(spark, f"{scratch_dir}/bronze", BRONZE_SCHEMA).count()
     assert landed == spark.read.parquet(topic).count() > 0
     assert live.current_rows(spark, f"{scratch_dir}/live/team", live.TEAM_KEYS).count() > 0
+
+
+def test_refresh_with_unpartitioned_silver(spark, data_root, scratch_dir, capsys):
+    events = str(data_root / "sf0.001" / "ball_events.parquet")
+    assert main(["refresh", "--events", events, "--out", f"{scratch_dir}/o", "--silver-partitions", ""]) == 0
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert int(printed["silver"]) == spark.read.parquet(events).count()
