@@ -11,12 +11,15 @@ table's commit log.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crease.functions.schemas import BRONZE_COLUMNS
 from crease.sources.codec import decode_records, with_flags
 
 BRONZE_PARTITIONS = ("match_id", "inning")
+# Most writer tasks, and so files, per partition folder per micro-batch.
+WRITERS_PER_FOLDER = 8
 
 # Trigger of the long-running bronze query, and the one used to drain what is
 # available and stop (backfills, tests).
@@ -37,16 +40,20 @@ def start_bronze(
     trigger: dict | None = None,
     partition_by: tuple[str, ...] = BRONZE_PARTITIONS,
     name: str | None = None,
-    cluster: bool = True,
+    spread: int = WRITERS_PER_FOLDER,
 ) -> StreamingQuery:
     """Append a bronze event stream to ``table`` under ``checkpoint``.
 
-    With ``cluster`` each micro-batch is hash-partitioned on the partition
-    columns before writing, so a partition folder receives one file per batch
-    instead of one per source partition (hundreds, on a busy topic).
+    Each micro-batch is hash-partitioned on the partition columns plus a salt
+    of ``spread`` values before writing: a partition folder receives at most
+    ``spread`` files per batch instead of one per source partition (hundreds on
+    a busy topic), and a folder holding most of a batch is still written by
+    ``spread`` tasks rather than one. ``spread=0`` writes straight from the
+    source partitions.
     """
-    if cluster:
-        events = events.repartition(*partition_by)
+    if spread:
+        salt = F.pmod(F.xxhash64("event_time"), F.lit(spread))
+        events = events.repartition(*[F.col(c) for c in partition_by], salt)
     writer = (
         events.writeStream.outputMode("append")
         .format("parquet")
