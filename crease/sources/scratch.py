@@ -23,8 +23,11 @@ def shared_root(spark: SparkSession) -> str:
     Raises when none is configured on a cluster: a machine-local folder would
     not be visible to other executors or survive their loss.
     """
+    root = spark.conf.get(_CONF, None)
+    if root:
+        return root.rstrip("/")
     sc = spark.sparkContext
-    root = spark.conf.get(_CONF, None) or sc.getCheckpointDir()
+    root = sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
