@@ -119,6 +119,73 @@ def innings_totals(silver: DataFrame) -> DataFrame:
     )
 
 
+# Grouping of each gold table over the silver layer.
+GOLD_GROUPS = {
+    "batters": ("striker", "match_id"),
+    "bowlers": ("bowler", "match_id"),
+    "phases": ("match_id", "batting_team", "match_phase"),
+}
+_GOLD_KEYS = ("striker", "bowler", "match_id", "batting_team", "match_phase")
+
+
+def _set_id(group: tuple[str, ...]) -> int:
+    """``grouping_id()`` of a grouping set: one bit per key it leaves out."""
+    n = len(_GOLD_KEYS)
+    return sum(1 << (n - 1 - i) for i, k in enumerate(_GOLD_KEYS) if k not in group)
+
+
+def gold_aggregates(silver: DataFrame) -> DataFrame:
+    """All three gold groupings from one scan and one shuffle.
+
+    A ``GROUPING SETS`` aggregate computes every measure for the batter,
+    bowler and phase groupings at once; ``_set`` tells the groupings apart,
+    so a NULL key of one grouping is never confused with a key another
+    grouping leaves out. Split the result with :func:`split_gold`.
+    """
+    return silver.groupingSets([list(g) for g in GOLD_GROUPS.values()], *_GOLD_KEYS).agg(
+        F.grouping_id().alias("_set"),
+        F.sum("batter_runs").cast("bigint").alias("_bat_runs"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("total_runs").cast("bigint").alias("_runs"),
+        F.sum("is_legal_delivery").cast("bigint").alias("_legal"),
+        F.sum("is_wicket").cast("bigint").alias("_wickets"),
+    )
+
+
+def split_gold(combined: DataFrame) -> dict[str, DataFrame]:
+    """The batter, bowler and phase tables of :func:`gold_aggregates`, equal
+    to :func:`batting_stats`, :func:`bowling_stats` and :func:`phase_summary`."""
+
+    def part(name: str) -> DataFrame:
+        return combined.where(F.col("_set") == _set_id(GOLD_GROUPS[name]))
+
+    batters = part("batters").where(F.col("striker").isNotNull()).select(
+        F.col("striker").alias("player_name"),
+        "match_id",
+        F.col("_bat_runs").alias("total_runs"),
+        F.col("_rows").alias("balls_faced"),
+        strike_rate("_bat_runs", "_rows").alias("strike_rate"),
+    )
+    bowlers = part("bowlers").where(F.col("_legal") > 0).select(
+        F.col("bowler").alias("player_name"),
+        "match_id",
+        F.col("_runs").alias("runs_conceded"),
+        F.col("_legal").alias("legal_balls_bowled"),
+        overs_notation("_legal").alias("overs_bowled"),
+        runs_per_over("_runs", "_legal").alias("economy_rate"),
+    )
+    phases = part("phases").select(
+        "match_id",
+        "batting_team",
+        "match_phase",
+        F.col("_runs").alias("phase_runs"),
+        F.col("_legal").alias("phase_legal_balls"),
+        F.col("_wickets").alias("phase_wickets_lost"),
+        runs_per_over("_runs", "_legal").alias("phase_run_rate"),
+    )
+    return {"batters": batters, "bowlers": bowlers, "phases": phases}
+
+
 # --- breakdowns over landed events ----------------------------------------
 
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,23 +68,23 @@ def write_silver(
     return read_table(events.sparkSession, path, SILVER_SCHEMA)
 
 
-def gold_frames(silver: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "batters": scoring.batting_stats(silver),
-        "bowlers": scoring.bowling_stats(silver),
-        "phases": scoring.phase_summary(silver),
-    }
-
-
 def write_gold(silver: DataFrame, gold_dir: str) -> dict[str, DataFrame]:
     """Replace the three gold tables built from ``silver``; returns them as
-    read back."""
+    read back.
+
+    The three aggregates come from one grouping-sets pass over ``silver``,
+    kept (memory, spilling to disk) while the three tables are written, so the
+    input is scanned once instead of three times. A lost executor's share is
+    recomputed from the input.
+    """
     spark = silver.sparkSession
-    out = {}
-    for name, df in gold_frames(silver).items():
-        write_table(df, f"{gold_dir}/{name}")
-        out[name] = read_table(spark, f"{gold_dir}/{name}", GOLD[name])
-    return out
+    combined = scoring.gold_aggregates(silver).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, df in scoring.split_gold(combined).items():
+            write_table(df, f"{gold_dir}/{name}")
+    finally:
+        combined.unpersist()
+    return {name: read_table(spark, f"{gold_dir}/{name}", GOLD[name]) for name in GOLD}
 
 
 def alerts_of(batters: DataFrame, bowlers: DataFrame) -> DataFrame:

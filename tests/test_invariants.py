@@ -42,3 +42,15 @@ def test_results_do_not_depend_on_partitioning(spark, tables_dir):
     for parts in (1, 5, 23):
         shuffled = ev.repartition(parts, F.rand(seed=parts))
         assert diff(spark_rows(scoring.batting_stats(conform.to_silver(shuffled))), base) == ""
+
+
+def test_one_pass_gold_equals_separate_aggregates(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        s = _silver(spark, str(data_root / folder))
+        split = scoring.split_gold(scoring.gold_aggregates(s))
+        assert diff(spark_rows(split["batters"]), spark_rows(scoring.batting_stats(s))) == ""
+        assert diff(spark_rows(split["bowlers"]), spark_rows(scoring.bowling_stats(s))) == ""
+        assert diff(spark_rows(split["phases"]), spark_rows(scoring.phase_summary(s))) == ""
+        assert split["batters"].columns == scoring.batting_stats(s).columns
+        assert split["bowlers"].columns == scoring.bowling_stats(s).columns
+        assert split["phases"].columns == scoring.phase_summary(s).columns
