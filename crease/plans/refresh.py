@@ -192,14 +192,18 @@ def alerts_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compute alerts, then write the four dashboard files; report rows per
-    file."""
+    file. The gold aggregates come from one pass over the events."""
     out = scratch.work_dir(spark, "dashboard")
     silver = conform.to_silver(tables.ball_events(spark, tables_dir))
-    batters, bowlers = scoring.batting_stats(silver), scoring.bowling_stats(silver)
-    write_alerts(batters, bowlers, f"{out}/alerts")
-    files = write_dashboard(
-        batters, bowlers, scoring.phase_summary(silver), f"{out}/alerts", f"{out}/dashboard"
-    )
+    combined = scoring.gold_aggregates(silver).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        gold = scoring.split_gold(combined)
+        write_alerts(gold["batters"], gold["bowlers"], f"{out}/alerts")
+        files = write_dashboard(
+            gold["batters"], gold["bowlers"], gold["phases"], f"{out}/alerts", f"{out}/dashboard"
+        )
+    finally:
+        combined.unpersist()
     return row_counts(spark, files)
 
 
