@@ -252,3 +252,33 @@ MATCH_DOC_SCHEMA = _fields(
         ("innings", ArrayType(_INNINGS)),
     ]
 )
+
+
+def select_fields(schema: StructType, paths: list[str] | tuple[str, ...]) -> StructType:
+    """The part of ``schema`` holding only the dotted ``paths``.
+
+    Arrays are stepped through, so ``innings.overs.over`` keeps the ``over``
+    field of every over of every innings; a path ending at a struct keeps the
+    whole struct. Reading with the result lets Parquet skip every other leaf.
+    """
+    tree: dict = {}
+    for path in paths:
+        node = tree
+        parts = path.split(".")
+        for i, part in enumerate(parts):
+            if i == len(parts) - 1:
+                node[part] = True
+            elif node.get(part) is not True:
+                node = node.setdefault(part, {})
+
+    def keep(dtype, sub):
+        if sub is True:
+            return dtype
+        if isinstance(dtype, ArrayType):
+            return ArrayType(keep(dtype.elementType, sub), dtype.containsNull)
+        return StructType(
+            [StructField(f.name, keep(f.dataType, sub[f.name]), f.nullable)
+             for f in dtype.fields if f.name in sub]
+        )
+
+    return keep(schema, tree)

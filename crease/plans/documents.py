@@ -11,22 +11,28 @@ from crease.streaming.ingest import ingest_bronze
 
 def flatten_match_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match documents unnested into one 13-field delivery event per ball."""
-    return documents.flatten_documents(tables.match_docs(spark, tables_dir))
+    return documents.flatten_documents(
+        tables.match_docs(spark, tables_dir, documents.FLATTEN_FIELDS)
+    )
 
 
 def match_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row per match document."""
-    return documents.match_index(tables.match_docs(spark, tables_dir))
+    return documents.match_index(tables.match_docs(spark, tables_dir, documents.INDEX_FIELDS))
 
 
 def document_wickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per dismissal recorded in the documents."""
-    return documents.document_wickets(tables.match_docs(spark, tables_dir))
+    return documents.document_wickets(
+        tables.match_docs(spark, tables_dir, documents.WICKET_FIELDS)
+    )
 
 
 def document_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents lacking fields the delivery flatten depends on."""
-    return documents.document_problems(tables.match_docs(spark, tables_dir))
+    return documents.document_problems(
+        tables.match_docs(spark, tables_dir, documents.PROBLEM_FIELDS)
+    )
 
 
 def publish_documents(docs: DataFrame, folder: str, topic: str = transport.DEFAULT_TOPIC) -> None:
@@ -46,7 +52,7 @@ def publish_match_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every delivery of every document as a transport record; returns
     the published payloads."""
     folder = scratch.work_dir(spark, "match-events-topic")
-    publish_documents(tables.match_docs(spark, tables_dir), folder)
+    publish_documents(tables.match_docs(spark, tables_dir, documents.FLATTEN_FIELDS), folder)
     return spark.read.parquet(folder).select("value")
 
 
@@ -54,7 +60,9 @@ def document_replay_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame
     """Replay documents through the transport into the raw table: publish one
     record per delivery, then land the records with a checkpointed stream."""
     work = scratch.work_dir(spark, "document-replay")
-    publish_documents(tables.match_docs(spark, tables_dir), f"{work}/topic")
+    publish_documents(
+        tables.match_docs(spark, tables_dir, documents.FLATTEN_FIELDS), f"{work}/topic"
+    )
     ingest_bronze(
         transport.read_folder_stream(spark, f"{work}/topic"),
         f"{work}/bronze",

@@ -14,6 +14,51 @@ from crease.functions.formulas import zero_if_null
 from crease.functions.schemas import EVENT_COLUMNS
 
 
+# Document leaves each reader below uses; pass them to
+# ``crease.sources.tables.match_docs`` so the scan reads nothing else.
+_DELIVERY = "innings.overs.deliveries"
+FLATTEN_FIELDS = (
+    "info.event.match_number",
+    "innings.team",
+    "innings.overs.over",
+    f"{_DELIVERY}.batter",
+    f"{_DELIVERY}.bowler",
+    f"{_DELIVERY}.non_striker",
+    f"{_DELIVERY}.runs",
+    f"{_DELIVERY}.extras.wides",
+    f"{_DELIVERY}.extras.noballs",
+)
+WICKET_FIELDS = (
+    "file_name",
+    "info.event.match_number",
+    "innings.team",
+    "innings.overs.over",
+    f"{_DELIVERY}.batter",
+    f"{_DELIVERY}.bowler",
+    f"{_DELIVERY}.wickets",
+)
+INDEX_FIELDS = (
+    "file_name",
+    "info.event.match_number",
+    "info.dates",
+    "info.season",
+    "info.venue",
+    "info.city",
+    "info.teams",
+    "info.toss",
+    "info.outcome.winner",
+    "info.outcome.result",
+    f"{_DELIVERY}.batter",
+)
+PROBLEM_FIELDS = (
+    "file_name",
+    "info.event.match_number",
+    "innings.team",
+    "innings.overs.over",
+    f"{_DELIVERY}.non_striker",
+)
+
+
 def _match_id() -> F.Column:
     return F.col("info.event.match_number").cast("string")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from crease.functions.schemas import LANDED_SCHEMA, MATCH_DOC_SCHEMA, RECORD_SCHEMA
+from crease.functions.schemas import LANDED_SCHEMA, MATCH_DOC_SCHEMA, RECORD_SCHEMA, select_fields
 
 BALL_EVENTS = "ball_events"
 FEED_RECORDS = "feed_records"
@@ -43,9 +43,17 @@ def feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FEED_RECORDS)
 
 
-def match_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nested match documents stored as a Parquet table, one row per document."""
-    return read_table(spark, tables_dir, MATCH_DOCS)
+def match_docs(
+    spark: SparkSession, tables_dir: str, fields: list[str] | tuple[str, ...] | None = None
+) -> DataFrame:
+    """Nested match documents stored as a Parquet table, one row per document.
+
+    ``fields`` (dotted paths, arrays stepped through) narrows the read to the
+    leaves a job uses; Spark does not prune nested fields below an ``explode``
+    by itself, so without it the whole innings tree is read.
+    """
+    schema = MATCH_DOC_SCHEMA if fields is None else select_fields(MATCH_DOC_SCHEMA, fields)
+    return spark.read.schema(schema).parquet(table_path(tables_dir, MATCH_DOCS))
 
 
 def read_match_json(spark: SparkSession, path: str) -> DataFrame:

@@ -98,3 +98,16 @@ def test_document_wickets(spark):
     docs = [("a.json", ("1", "2025", 1), _info(9), [("Red", [(3, [_delivery("X", 0), _delivery("X", 0, wickets=w)])], None)])]
     got = [(r.over, r.ball, r.player_out, r.kind, list(r.fielders)) for r in documents.document_wickets(_doc(spark, docs)).collect()]
     assert got == [(3, 2, "X", "caught", ["F1", "F2"]), (3, 2, "Y", "bowled", [])]
+
+
+def test_select_fields_steps_through_arrays():
+    from crease.functions.schemas import select_fields
+
+    s = select_fields(MATCH_DOC_SCHEMA, ["file_name", "info.event.match_number", "innings.overs.deliveries.extras.wides"])
+    assert s.simpleString() == (
+        "struct<file_name:string,info:struct<event:struct<match_number:int>>,"
+        "innings:array<struct<overs:array<struct<deliveries:array<struct<extras:struct<wides:int>>>>>>>>"
+    )
+    assert select_fields(MATCH_DOC_SCHEMA, ["meta"]).simpleString() == (
+        "struct<meta:struct<data_version:string,created:string,revision:int>>"
+    )
