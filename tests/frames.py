@@ -36,10 +36,12 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
 
-def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
+def duck_connection(
+    tables_dir: str, names: tuple[str, ...] = ("ball_events", "feed_records", "match_docs")
+) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ("ball_events", "feed_records", "match_docs"):
+    for t in names:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con
 
