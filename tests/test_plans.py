@@ -49,3 +49,14 @@ def test_per_match_top_five_limits_before_shuffle(spark, tables_dir):
 def test_global_moments_are_a_scalar_subquery(spark, tables_dir):
     p = plan(alerts.batting_alerts(spark, tables_dir))
     assert "Subquery" in p and "Join" not in p
+
+
+@pytest.mark.parametrize(
+    "job",
+    [deliveries.top_batters, deliveries.top_bowlers, players.innings_progression,
+     players.bowling_spells, feed.late_delivery_report],
+    ids=lambda j: j.__name__,
+)
+def test_windows_are_partitioned(spark, tables_dir, job):
+    p = plan(job(spark, tables_dir))
+    assert "Window" in p and "SinglePartition" not in p, p
