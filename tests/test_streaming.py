@@ -97,3 +97,19 @@ def test_changelog_current_rows_equal_batch(spark, scratch_dir):
     batch = live.bowling(ingest.bronze_events(spark.read.parquet(topic)))
     got = live.current_rows(spark, f"{scratch_dir}/log", live.BOWLING_KEYS)
     assert diff(spark_rows(got), spark_rows(batch)) == ""
+
+
+def test_changelog_restart_equals_batch(spark, scratch_dir):
+    topic, log, cp = f"{scratch_dir}/topic", f"{scratch_dir}/log", f"{scratch_dir}/cp"
+    first = [delivery(ball=b, batsman=f"P{b % 2}", runs_batter=b % 3, runs_total=b % 3) for b in range(1, 9)]
+    later = [delivery(over=1, ball=b, batsman=f"P{b % 3}", runs_batter=4, runs_total=4) for b in range(1, 6)]
+    for rows in (first, later):
+        publish(spark, topic, rows)
+        q = live.start_changelog(
+            live.batter_match_totals(ingest.bronze_events(transport.read_folder_stream(spark, topic))),
+            log, cp, DRAIN,
+        )
+        live.drain([q])
+    batch = live.batter_match_totals(ingest.bronze_events(spark.read.parquet(topic)))
+    got = live.current_rows(spark, log, live.BATTER_MATCH_KEYS)
+    assert diff(spark_rows(got), spark_rows(batch)) == ""
