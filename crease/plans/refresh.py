@@ -124,10 +124,10 @@ def refresh(
     """The whole batch refresh from landed events; returns every output as
     read back, keyed by output name.
 
-    Gold is aggregated from the conformed projection of the same events the
-    silver table was written from. The rows are identical, and scanning the
-    landed table once beats re-listing the silver table's one folder per
-    match and team three times.
+    Gold is aggregated, in one grouping-sets pass, from the conformed
+    projection of the same events the silver table was written from. The rows
+    are identical, and one scan of the landed table beats listing and opening
+    the silver table's one folder per match and team.
     """
     silver = write_silver(events, f"{out}/silver", silver_partitions)
     gold = write_gold(conform.to_silver(events), f"{out}/gold")
