@@ -29,7 +29,7 @@ from crease.functions.formulas import (
 
 
 def _count_if(cond: Column) -> Column:
-    return F.count(F.when(cond, F.lit(1)))
+    return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
 def _legal_sum() -> Column:

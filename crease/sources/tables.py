@@ -8,6 +8,7 @@ can prune columns and push filters into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crease.functions.schemas import LANDED_SCHEMA, MATCH_DOC_SCHEMA, RECORD_SCHEMA, select_fields
@@ -64,18 +65,11 @@ def read_match_json(spark: SparkSession, path: str) -> DataFrame:
     (player names) into fields. Missing keys read as NULL instead of failing.
     ``file_name`` is the base name of each file.
     """
-    from pyspark.sql import functions as F
-
     body = StructType([MATCH_DOC_SCHEMA[c] for c in ("meta", "info", "innings")])
     return (
         spark.read.schema(body)
         .option("multiLine", True)
         .option("mode", "PERMISSIVE")
         .json(path)
-        .select(
-            F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
-            "meta",
-            "info",
-            "innings",
-        )
+        .select(F.col("_metadata.file_name").alias("file_name"), "meta", "info", "innings")
     )
