@@ -34,6 +34,8 @@ def _source(spark: SparkSession, args) -> object:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse ``argv`` (default: the process arguments), run one job, return
+    the exit status."""
     parser = argparse.ArgumentParser(prog="python -m crease")
     sub = parser.add_subparsers(dest="command", required=True)
 

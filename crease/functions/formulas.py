@@ -93,4 +93,5 @@ def is_outlier(z: str | Column, threshold: float = Z_THRESHOLD) -> Column:
 
 
 def zero_if_null(c: str | Column) -> Column:
+    """``c``, with NULL replaced by 0."""
     return F.coalesce(_col(c), F.lit(0))

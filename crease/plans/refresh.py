@@ -88,6 +88,7 @@ def write_gold(silver: DataFrame, gold_dir: str) -> dict[str, DataFrame]:
 
 
 def alerts_of(batters: DataFrame, bowlers: DataFrame) -> DataFrame:
+    """Batting and qualified bowling alerts of the gold tables, export order."""
     return outliers.all_alerts(outliers.batting_alerts(batters), outliers.bowling_alerts(bowlers))
 
 

@@ -25,6 +25,7 @@ _SCHEMAS = {
 
 
 def table_path(tables_dir: str, table: str) -> str:
+    """Path of ``table`` in a table folder."""
     return f"{tables_dir.rstrip('/')}/{table}.parquet"
 
 
