@@ -269,8 +269,7 @@ def refresh_touched_batters(
     ``silver`` is the existing conformed layer, ``batters`` the existing gold
     table built from it. Untouched matches keep their rows as they were; the
     touched matches (a NULL match id included) are recomputed from their old
-    and new deliveries. When ``silver`` is partitioned by ``match_id`` the
-    semi-join lets Spark prune the scan to the touched matches' folders.
+    and new deliveries, fetched with a semi-join on the touched match ids.
     """
     touched = new_silver.select(F.col("match_id").alias("_m")).distinct()
     on_old = silver["match_id"].eqNullSafe(touched["_m"])
@@ -282,9 +281,14 @@ def refresh_touched_batters(
 
 def gold_upsert_touched_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh per-match batter totals only for matches touched by the decoded
-    feed; equals a full rebuild over landed events and feed together."""
+    feed; equals a full rebuild over landed events and feed together.
+
+    The existing gold table is built from the landed events and written
+    first; the merge then recomputes the touched matches from their landed
+    and new deliveries and keeps every other row of that table as it was.
+    """
     work = scratch.work_dir(spark, "gold-upsert")
-    silver = write_silver(tables.ball_events(spark, tables_dir), f"{work}/silver")
+    silver = conform.to_silver(tables.ball_events(spark, tables_dir))
     write_table(scoring.batting_stats(silver), f"{work}/gold/batters")
     batters = read_table(spark, f"{work}/gold/batters", BATTER_SCHEMA)
     new = conform.to_silver(codec.decode_records(tables.feed_records(spark, tables_dir)))
