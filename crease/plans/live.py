@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.functions.schemas import BRONZE_SCHEMA
@@ -55,9 +56,15 @@ def live_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         {
             "bronze": sinks.read_table(spark, f"{work}/bronze", BRONZE_SCHEMA),
-            "team": live.current_rows(spark, f"{work}/live/team", live.TEAM_KEYS),
-            "batters": live.current_rows(spark, f"{work}/live/batters", live.BATTING_KEYS),
-            "bowlers": live.current_rows(spark, f"{work}/live/bowlers", live.BOWLING_KEYS),
+            "team": live.current_rows(
+                spark, f"{work}/live/team", live.TEAM_KEYS, live.total_schema(live.team_score, spark)
+            ),
+            "batters": live.current_rows(
+                spark, f"{work}/live/batters", live.BATTING_KEYS, live.total_schema(live.batting, spark)
+            ),
+            "bowlers": live.current_rows(
+                spark, f"{work}/live/bowlers", live.BOWLING_KEYS, live.total_schema(live.bowling, spark)
+            ),
         },
     )
 
@@ -79,7 +86,7 @@ def _running(
     table = f"{work}/changelog"
     q = live.start_changelog(build(events), table, f"{work}/checkpoint", DRAIN, then=then)
     live.drain([q])
-    return table, live.current_rows(spark, table, keys)
+    return table, live.current_rows(spark, table, keys, live.total_schema(build, spark))
 
 
 def live_team_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +118,20 @@ def live_phase_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _batters_now(spark: SparkSession, changelog: str) -> DataFrame:
-    return live.current_rows(spark, changelog, live.BATTER_MATCH_KEYS)
+    schema = live.total_schema(live.batter_match_totals, spark)
+    return live.current_rows(spark, changelog, live.BATTER_MATCH_KEYS, schema)
+
+
+def _derived(spark: SparkSession, path: str, changelog: str, write) -> DataFrame:
+    """A result kept current after each batch; computed once now if no batch
+    ran (an empty feed)."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    write(spark, changelog)
+    return spark.read.parquet(path)
 
 
 def refresh_batting_alerts(spark: SparkSession, changelog: str) -> None:
@@ -137,7 +157,7 @@ def live_batting_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables_dir, live.batter_match_totals, live.BATTER_MATCH_KEYS,
         then=refresh_batting_alerts,
     )
-    return spark.read.parquet(f"{table}-alerts")
+    return _derived(spark, f"{table}-alerts", table, refresh_batting_alerts)
 
 
 def live_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,4 +166,4 @@ def live_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables_dir, live.batter_match_totals, live.BATTER_MATCH_KEYS,
         then=refresh_leaderboard,
     )
-    return spark.read.parquet(f"{table}-top")
+    return _derived(spark, f"{table}-top", table, refresh_leaderboard)

@@ -21,6 +21,7 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from crease.functions.schemas import (
@@ -210,11 +211,16 @@ def dashboard_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leaderboard_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the per-match top batters as JSON lines and read them back with
-    an inferred schema (columns in alphabetical order)."""
+    an inferred schema (columns in alphabetical order). An empty export infers
+    no columns, so it reads back as the declared columns in that order."""
     out = scratch.work_dir(spark, "leaderboard")
     silver = conform.to_silver(tables.ball_events(spark, tables_dir))
     write_json_lines(leading_batters(scoring.batting_stats(silver)), out)
-    return read_json_lines(spark, out)
+    back = read_json_lines(spark, out)
+    if not back.columns:
+        alphabetical = StructType(sorted(BATTER_SCHEMA.fields, key=lambda f: f.name))
+        back = spark.createDataFrame([], alphabetical)
+    return back
 
 
 def phase_export(spark: SparkSession, tables_dir: str) -> DataFrame:
