@@ -111,3 +111,61 @@ def test_select_fields_steps_through_arrays():
     assert select_fields(MATCH_DOC_SCHEMA, ["meta"]).simpleString() == (
         "struct<meta:struct<data_version:string,created:string,revision:int>>"
     )
+
+
+def _nest(events):
+    """Events with distinct (match, innings, over, ball) keys nested back into
+    match documents: deliveries ordered by ball, overs by number, innings by
+    team name."""
+    d = events.select(
+        "match_id", "inning", "over", "ball",
+        F.struct(
+            F.col("batsman").alias("batter"), "bowler", "non_striker",
+            F.struct(F.col("runs_batter").alias("batter"), F.col("runs_extras").alias("extras"),
+                     F.col("runs_total").alias("total")).alias("runs"),
+            F.when((F.col("extras_wides") > 0) | (F.col("extras_no_balls") > 0),
+                   F.struct(F.col("extras_wides").alias("wides"), F.col("extras_no_balls").alias("noballs"),
+                            F.lit(None).cast("int").alias("legbyes"), F.lit(None).cast("int").alias("byes"))
+                   ).alias("extras"),
+            F.lit(None).cast(MATCH_DOC_SCHEMA["innings"].dataType.elementType["overs"].dataType
+                             .elementType["deliveries"].dataType.elementType["wickets"].dataType).alias("wickets"),
+        ).alias("d"),
+    )
+    overs = d.groupBy("match_id", "inning", "over").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("ball", "d"))), lambda x: x["d"]).alias("deliveries")
+    )
+    innings = overs.groupBy("match_id", "inning").agg(
+        F.array_sort(F.collect_list(F.struct("over", "deliveries"))).alias("overs")
+    )
+    docs = innings.groupBy("match_id").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("inning").alias("team"), "overs",
+                                             F.lit(None).cast(MATCH_DOC_SCHEMA["innings"].dataType.elementType["powerplays"].dataType).alias("powerplays")))).alias("innings")
+    )
+    return docs.select(
+        F.concat(F.col("match_id"), F.lit(".json")).alias("file_name"),
+        F.lit(None).cast(MATCH_DOC_SCHEMA["meta"].dataType).alias("meta"),
+        F.struct(*[
+            (F.struct(F.lit("Cup").alias("name"), F.col("match_id").cast("int").alias("match_number")).alias("event")
+             if f.name == "event" else F.lit(None).cast(f.dataType).alias(f.name))
+            for f in MATCH_DOC_SCHEMA["info"].dataType.fields
+        ]).alias("info"),
+        "innings",
+    )
+
+
+def test_nest_then_flatten_round_trip(spark):
+    from builders import delivery, events
+
+    rows = []
+    for m in ("101", "102"):
+        for team in ("Blue", "Red"):
+            for o in range(3):
+                for b in range(1, 8 if o == 1 else 7):
+                    wide = 1 if (o == 1 and b == 3) else 0
+                    rows.append(delivery(match_id=m, inning=team, over=o, ball=b, batsman=f"{team}{b % 2}",
+                                         non_striker=None if b == 5 else f"{team}{(b + 1) % 2}",
+                                         runs_batter=b % 4, runs_extras=wide, runs_total=b % 4 + wide,
+                                         extras_wides=wide))
+    ev = events(spark, rows).drop("event_time")
+    flat = documents.flatten_documents(_nest(ev))
+    assert sorted(map(tuple, flat.collect()), key=str) == sorted(map(tuple, ev.collect()), key=str)
