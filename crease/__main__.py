@@ -3,7 +3,8 @@
     python -m crease refresh  --events PATH --out DIR [--silver-partitions COLS]
     python -m crease publish  --docs PATH [--json] (--folder DIR | --kafka SERVERS) [--topic T]
     python -m crease ingest   (--folder DIR | --kafka SERVERS) --bronze DIR --checkpoint DIR [--once]
-    python -m crease live     (--folder DIR | --kafka SERVERS) --bronze DIR --out DIR --checkpoints DIR [--once]
+    python -m crease live     (--folder DIR | --kafka SERVERS) --bronze DIR --out DIR --checkpoints DIR
+                              [--once] [--console-rows N] [--max-offsets N]
 
 ``refresh`` is the scheduled batch: landed events to silver, gold, alerts and
 the four dashboard files. ``publish`` flattens match documents onto the event
@@ -29,7 +30,7 @@ from crease.streaming import ingest, live
 
 def _source(spark: SparkSession, args) -> object:
     if args.kafka:
-        return transport.read_kafka_stream(spark, args.kafka, args.topic)
+        return transport.read_kafka_stream(spark, args.kafka, args.topic, args.max_offsets)
     return transport.read_folder_stream(spark, args.folder)
 
 
@@ -56,11 +57,16 @@ def main(argv: list[str] | None = None) -> int:
                 sub.add_parser("live", help="raw table plus running totals")):
         cmd.add_argument("--bronze", required=True)
         cmd.add_argument("--once", action="store_true", help="drain what is available, then stop")
+        cmd.add_argument("--max-offsets", type=int, help="Kafka records per trigger at most")
         if cmd.prog.endswith("ingest"):
             cmd.add_argument("--checkpoint", required=True)
         else:
             cmd.add_argument("--out", required=True)
             cmd.add_argument("--checkpoints", required=True)
+            cmd.add_argument(
+                "--console-rows", type=int, default=0,
+                help="also print this many rows of each running total per batch",
+            )
 
     for cmd in (p, *[sub.choices[c] for c in ("ingest", "live")]):
         src = cmd.add_mutually_exclusive_group(required=True)
@@ -91,10 +97,16 @@ def main(argv: list[str] | None = None) -> int:
                                 args.checkpoint, trigger)
         q.awaitTermination()
     else:
+        trigger = ingest.DRAIN if args.once else None
         queries = live.start_live(
-            _source(spark, args), args.bronze, args.out, args.checkpoints,
-            trigger=ingest.DRAIN if args.once else None,
+            _source(spark, args), args.bronze, args.out, args.checkpoints, trigger=trigger
         )
+        if args.console_rows:
+            events = ingest.bronze_events(_source(spark, args))
+            for build in (live.team_score, live.batting, live.bowling):
+                queries[f"console_{build.__name__}"] = live.start_console(
+                    build(events), args.console_rows, trigger
+                )
         if args.once:
             live.drain(queries)
         else:
