@@ -35,6 +35,16 @@ def document_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def venue_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average first- and second-innings totals and highest total per venue."""
+    return documents.venue_scoring(tables.match_docs(spark, tables_dir, documents.VENUE_FIELDS))
+
+
+def toss_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the toss winner wins the match, per toss decision."""
+    return documents.toss_decisions(tables.match_docs(spark, tables_dir, documents.TOSS_FIELDS))
+
+
 def publish_documents(docs: DataFrame, folder: str, topic: str = transport.DEFAULT_TOPIC) -> None:
     """Flatten documents and publish one unkeyed JSON record per delivery to a
     folder transport, match ids as JSON numbers as a live feed sends them.

@@ -50,6 +50,14 @@ INDEX_FIELDS = (
     "info.outcome.result",
     f"{_DELIVERY}.batter",
 )
+VENUE_FIELDS = (
+    "info.venue",
+    "innings.overs.deliveries.runs.total",
+)
+TOSS_FIELDS = (
+    "info.toss",
+    "info.outcome.winner",
+)
 PROBLEM_FIELDS = (
     "file_name",
     "info.event.match_number",
@@ -215,3 +223,64 @@ def document_problems(docs: DataFrame) -> DataFrame:
     return docs.select("file_name", F.explode(problems).alias("p")).select(
         "file_name", "p.problem", "p.innings_team", "p.over"
     )
+
+
+def _innings_runs(innings: F.Column) -> F.Column:
+    """Total runs of one innings struct, folded over its overs and deliveries
+    (NULL runs count as 0)."""
+    return F.aggregate(
+        F.coalesce(innings.getField("overs"), F.array()),
+        F.lit(0).cast("bigint"),
+        lambda acc, o: acc
+        + F.aggregate(
+            F.coalesce(o.getField("deliveries"), F.array()),
+            F.lit(0).cast("bigint"),
+            lambda a, d: a + F.coalesce(d.getField("runs").getField("total"), F.lit(0)),
+        ),
+    )
+
+
+def venue_scoring(docs: DataFrame) -> DataFrame:
+    """Par scores per venue (non-NULL): documents with a first innings, the
+    average first- and second-innings totals (rounded half up to 2 decimals)
+    and the highest of them. Super-over innings (third and later) are left
+    out. Each document's totals are folded from its own innings list, so the
+    only shuffle is the per-venue aggregation."""
+    firsts = docs.where(F.col("info.venue").isNotNull()).select(
+        F.col("info.venue").alias("venue"),
+        F.when(F.size("innings") >= 1, _innings_runs(F.get("innings", 0))).alias("first"),
+        F.when(F.size("innings") >= 2, _innings_runs(F.get("innings", 1))).alias("second"),
+    )
+    return (
+        firsts.where(F.col("first").isNotNull())
+        .groupBy("venue")
+        .agg(
+            F.count(F.lit(1)).alias("matches"),
+            F.round(F.avg("first"), 2).alias("first_innings_avg"),
+            F.round(F.avg("second"), 2).alias("second_innings_avg"),
+            F.greatest(F.max("first"), F.max("second")).alias("highest_total"),
+        )
+    )
+
+
+def toss_decisions(docs: DataFrame) -> DataFrame:
+    """Per toss decision: documents with a toss winner, a decision and a match
+    winner; how many the toss winner went on to win; that share in percent
+    (half up, 2 decimals)."""
+    decided = docs.where(
+        F.col("info.toss.decision").isNotNull()
+        & F.col("info.toss.winner").isNotNull()
+        & F.col("info.outcome.winner").isNotNull()
+    )
+    return (
+        decided.groupBy(F.col("info.toss.decision").alias("decision"))
+        .agg(
+            F.count(F.lit(1)).alias("matches"),
+            F.count_if(F.col("info.toss.winner") == F.col("info.outcome.winner")).alias(
+                "toss_winner_won"
+            ),
+        )
+        .withColumn(
+            "win_pct", F.round(F.try_divide("toss_winner_won", "matches") * F.lit(100.0), 2)
+        )
+    )
