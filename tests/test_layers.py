@@ -1,4 +1,7 @@
-"""Writes and read-backs of the layered tables; partition upserts."""
+"""Writes and read-backs of the layered tables; partition upserts.
+
+The deliveries here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Scoring semantics on small invented deliveries: every edge the jobs must keep."""
+"""Scoring semantics on small invented deliveries: every edge the jobs must keep.
+
+Every row, player and team name in this module is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Streams equal the batch answer: several micro-batches, late rows, restart."""
+"""Streams equal the batch answer: several micro-batches, late rows, restart.
+
+The feed records here are made up for the tests.
+"""
 
 from __future__ import annotations
 
