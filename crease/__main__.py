@@ -4,7 +4,7 @@
     python -m crease publish  --docs PATH [--json] (--folder DIR | --kafka SERVERS) [--topic T]
     python -m crease ingest   (--folder DIR | --kafka SERVERS) --bronze DIR --checkpoint DIR [--once]
     python -m crease live     (--folder DIR | --kafka SERVERS) --bronze DIR --out DIR --checkpoints DIR
-                              [--once] [--console-rows N] [--max-offsets N]
+                              [--once] [--console-rows N] [--max-offsets N] [--from-bronze]
 
 ``refresh`` is the scheduled batch: landed events to silver, gold, alerts and
 the four dashboard files. ``publish`` flattens match documents onto the event
@@ -67,6 +67,10 @@ def main(argv: list[str] | None = None) -> int:
                 "--console-rows", type=int, default=0,
                 help="also print this many rows of each running total per batch",
             )
+            cmd.add_argument(
+                "--from-bronze", action="store_true",
+                help="running totals read the raw table, not the topic",
+            )
 
     for cmd in (p, *[sub.choices[c] for c in ("ingest", "live")]):
         src = cmd.add_mutually_exclusive_group(required=True)
@@ -99,7 +103,8 @@ def main(argv: list[str] | None = None) -> int:
     else:
         trigger = ingest.DRAIN if args.once else None
         queries = live.start_live(
-            _source(spark, args), args.bronze, args.out, args.checkpoints, trigger=trigger
+            _source(spark, args), args.bronze, args.out, args.checkpoints, trigger=trigger,
+            from_bronze=args.from_bronze,
         )
         if args.console_rows:
             events = ingest.bronze_events(_source(spark, args))

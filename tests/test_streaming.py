@@ -116,3 +116,25 @@ def test_changelog_restart_equals_batch(spark, scratch_dir):
     batch = live.batter_match_totals(ingest.bronze_events(spark.read.parquet(topic)))
     got = live.current_rows(spark, log, live.BATTER_MATCH_KEYS)
     assert diff(spark_rows(got), spark_rows(batch)) == ""
+
+
+def test_totals_from_bronze_equal_totals_from_topic(spark, scratch_dir):
+    topic = f"{scratch_dir}/topic"
+    rows = [delivery(ball=b, batsman=f"P{b % 3}", bowler=f"B{b % 2}", runs_batter=b % 5, runs_total=b % 5,
+                     extras_no_balls=1 if b % 9 == 0 else 0) for b in range(1, 40)]
+    for i in range(0, len(rows), 13):
+        publish(spark, topic, rows[i : i + 13])
+    results = {}
+    for shared in (False, True):
+        base = f"{scratch_dir}/{'shared' if shared else 'direct'}"
+        qs = live.start_live(
+            transport.read_folder_stream(spark, topic), f"{base}/bronze", f"{base}/live", f"{base}/cp",
+            trigger=DRAIN, from_bronze=shared,
+        )
+        live.drain(qs)
+        results[shared] = {
+            name: spark_rows(live.current_rows(spark, f"{base}/live/{name}", keys))
+            for name, keys in (("team", live.TEAM_KEYS), ("batters", live.BATTING_KEYS), ("bowlers", live.BOWLING_KEYS))
+        }
+    for name in results[False]:
+        assert results[False][name] and diff(results[False][name], results[True][name]) == ""
