@@ -84,7 +84,9 @@ def _running(
     if watermark:
         events = events.withWatermark("event_time", watermark)
     table = f"{work}/changelog"
-    q = live.start_changelog(build(events), table, f"{work}/checkpoint", DRAIN, then=then)
+    q = live.start_changelog(
+        build(events), table, f"{work}/checkpoint", DRAIN, then=then, keys=keys
+    )
     live.drain([q])
     return table, live.current_rows(spark, table, keys, live.total_schema(build, spark))
 

@@ -16,7 +16,8 @@ from frames import diff, spark_rows
 
 
 def publish(spark, folder, rows):
-    df = events(spark, rows)
+    """Append the rows to a folder transport as one file (one arrival)."""
+    df = events(spark, rows).coalesce(1)
     transport.publish_to_folder(codec.encode_events(df), folder)
 
 
@@ -138,3 +139,25 @@ def test_totals_from_bronze_equal_totals_from_topic(spark, scratch_dir):
         }
     for name in results[False]:
         assert results[False][name] and diff(results[False][name], results[True][name]) == ""
+
+
+def test_compacted_changelog_equals_batch(spark, scratch_dir):
+    topic, log = f"{scratch_dir}/topic", f"{scratch_dir}/log"
+    rows = [delivery(ball=b, batsman=f"P{b % 4}", match_id=f"{b % 3}", runs_batter=b % 5, runs_total=b % 5)
+            for b in range(1, 50)]
+    for i in range(0, len(rows), 7):
+        publish(spark, topic, rows[i : i + 7])
+    q = live.start_changelog(
+        live.batter_match_totals(ingest.bronze_events(transport.read_folder_stream(spark, topic, max_files=1))),
+        log, f"{scratch_dir}/cp", DRAIN, keys=live.BATTER_MATCH_KEYS, compact_every=2,
+    )
+    live.drain([q])
+    # seven arrivals, one batch each (epochs 0-6): snapshots at 2, 4 and 6
+    assert spark.read.parquet(f"{log}/_compacted/_latest").first()[0] == 6
+    batch = live.batter_match_totals(events(spark, rows))
+    got = live.current_rows(spark, log, live.BATTER_MATCH_KEYS)
+    assert diff(spark_rows(got), spark_rows(batch)) == ""
+    # as of batch 3: the first four arrivals, later snapshots ignored
+    early = live.batter_match_totals(events(spark, rows[:28]))
+    got_early = live.current_rows(spark, log, live.BATTER_MATCH_KEYS, upto=3)
+    assert diff(spark_rows(got_early), spark_rows(early)) == ""
