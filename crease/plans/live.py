@@ -26,10 +26,19 @@ from crease.streaming.ingest import DRAIN
 
 
 def feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ``feed_records`` dataset of a table folder as a record stream."""
-    return transport.read_folder_stream(
-        spark, tables_dir, file_glob=f"{tables.FEED_RECORDS}.parquet"
-    )
+    """The ``feed_records`` dataset of a table folder as a record stream.
+
+    A file stream needs a folder: a dataset written as a folder of part files
+    is streamed directly, and a single-file dataset through its parent folder
+    with a file-name filter.
+    """
+    path = tables.table_path(tables_dir, tables.FEED_RECORDS)
+    files = tables.feed_records(spark, tables_dir).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{tables.FEED_RECORDS}.parquet"):
+        return transport.read_folder_stream(
+            spark, tables_dir, file_glob=f"{tables.FEED_RECORDS}.parquet"
+        )
+    return transport.read_folder_stream(spark, path)
 
 
 def stream_ingest_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:

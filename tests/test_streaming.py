@@ -161,3 +161,15 @@ def test_compacted_changelog_equals_batch(spark, scratch_dir):
     early = live.batter_match_totals(events(spark, rows[:28]))
     got_early = live.current_rows(spark, log, live.BATTER_MATCH_KEYS, upto=3)
     assert diff(spark_rows(got_early), spark_rows(early)) == ""
+
+
+def test_feed_stream_reads_file_or_folder_datasets(spark, tables_dir, tmp_path):
+    from crease.plans import live as live_jobs
+    from crease.sources import tables
+
+    as_file = live_jobs.stream_ingest_bronze(spark, tables_dir)
+    folder = tmp_path / "tables"
+    tables.feed_records(spark, tables_dir).repartition(3).write.parquet(str(folder / "feed_records.parquet"))
+    as_folder = live_jobs.stream_ingest_bronze(spark, str(folder))
+    assert as_file.count() > 0
+    assert diff(spark_rows(as_folder), spark_rows(as_file)) == ""
