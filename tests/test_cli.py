@@ -35,3 +35,23 @@ def test_refresh_with_unpartitioned_silver(spark, data_root, scratch_dir, capsys
     assert main(["refresh", "--events", events, "--out", f"{scratch_dir}/o", "--silver-partitions", ""]) == 0
     printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert int(printed["silver"]) == spark.read.parquet(events).count()
+
+
+def test_ingest_command_once_then_again(spark, data_root, scratch_dir):
+    docs = str(data_root / "sf0.001" / "match_docs.parquet")
+    topic = f"{scratch_dir}/topic"
+    assert main(["publish", "--docs", docs, "--folder", topic]) == 0
+    args = ["ingest", "--folder", topic, "--bronze", f"{scratch_dir}/bronze",
+            "--checkpoint", f"{scratch_dir}/cp", "--once"]
+    assert main(args) == 0
+    assert main(args) == 0  # nothing new: nothing lands twice
+    landed = sinks.read_table(spark, f"{scratch_dir}/bronze", BRONZE_SCHEMA).count()
+    assert landed == spark.read.parquet(topic).count() > 0
+
+
+def test_console_totals(spark, data_root, scratch_dir):
+    docs = str(data_root / "sf0.001" / "match_docs.parquet")
+    topic = f"{scratch_dir}/topic"
+    assert main(["publish", "--docs", docs, "--folder", topic]) == 0
+    assert main(["live", "--folder", topic, "--bronze", f"{scratch_dir}/bronze", "--out", f"{scratch_dir}/live",
+                 "--checkpoints", f"{scratch_dir}/cp", "--once", "--console-rows", "3"]) == 0
