@@ -133,7 +133,12 @@ def _batters_now(spark: SparkSession, changelog: str) -> DataFrame:
     return live.current_rows(spark, changelog, live.BATTER_MATCH_KEYS, schema)
 
 
-def _derived(spark: SparkSession, path: str, changelog: str, write) -> DataFrame:
+def _derived(
+    spark: SparkSession,
+    path: str,
+    changelog: str,
+    write: Callable[[SparkSession, str], None],
+) -> DataFrame:
     """A result kept current after each batch; computed once now if no batch
     ran (an empty feed)."""
     try:

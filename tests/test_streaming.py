@@ -173,3 +173,13 @@ def test_feed_stream_reads_file_or_folder_datasets(spark, tables_dir, tmp_path):
     as_folder = live_jobs.stream_ingest_bronze(spark, str(folder))
     assert as_file.count() > 0
     assert diff(spark_rows(as_folder), spark_rows(as_file)) == ""
+
+
+def test_publish_keeps_or_stamps_record_time(spark, scratch_dir):
+    ev = events(spark, [delivery(ball=1), delivery(ball=2)])
+    transport.publish_to_folder(codec.encode_events(ev), f"{scratch_dir}/kept")
+    kept = sorted(r.timestamp for r in spark.read.parquet(f"{scratch_dir}/kept").collect())
+    assert kept == sorted(r.event_time for r in ev.collect())
+    transport.publish_to_folder(codec.encode_events(ev).select("value"), f"{scratch_dir}/stamped")
+    stamped = spark.read.parquet(f"{scratch_dir}/stamped")
+    assert stamped.where("timestamp IS NULL").count() == 0 and stamped.select("topic").distinct().count() == 1
