@@ -55,14 +55,16 @@ def main(argv: list[str] | None = None) -> int:
 
     for cmd in (sub.add_parser("ingest", help="land the feed in the raw table"),
                 sub.add_parser("live", help="raw table plus running totals")):
-        cmd.add_argument("--bronze", required=True)
+        cmd.add_argument("--bronze", required=True, help="raw table folder (appended)")
         cmd.add_argument("--once", action="store_true", help="drain what is available, then stop")
         cmd.add_argument("--max-offsets", type=int, help="Kafka records per trigger at most")
         if cmd.prog.endswith("ingest"):
-            cmd.add_argument("--checkpoint", required=True)
+            cmd.add_argument("--checkpoint", required=True, help="checkpoint folder (shared storage)")
         else:
-            cmd.add_argument("--out", required=True)
-            cmd.add_argument("--checkpoints", required=True)
+            cmd.add_argument("--out", required=True, help="folder for the running-total changelogs")
+            cmd.add_argument(
+                "--checkpoints", required=True, help="folder for one checkpoint per query"
+            )
             cmd.add_argument(
                 "--console-rows", type=int, default=0,
                 help="also print this many rows of each running total per batch",
@@ -76,7 +78,7 @@ def main(argv: list[str] | None = None) -> int:
         src = cmd.add_mutually_exclusive_group(required=True)
         src.add_argument("--folder", help="folder transport")
         src.add_argument("--kafka", help="Kafka bootstrap servers")
-        cmd.add_argument("--topic", default=transport.DEFAULT_TOPIC)
+        cmd.add_argument("--topic", default=transport.DEFAULT_TOPIC, help="topic name")
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"crease-{args.command}").getOrCreate()
