@@ -14,6 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def for_write(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``df`` rebalanced on the partition columns, ready for a partitioned
+    write (unchanged when there are none)."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -30,8 +36,7 @@ def write_table(
     partition folders present in ``df`` are replaced and every other folder is
     left in place.
     """
-    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
-    writer = writer_df.write.mode("overwrite")
+    writer = for_write(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
         if touched_partitions_only:

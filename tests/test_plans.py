@@ -60,3 +60,13 @@ def test_global_moments_are_a_scalar_subquery(spark, tables_dir):
 def test_windows_are_partitioned(spark, tables_dir, job):
     p = plan(job(spark, tables_dir))
     assert "Window" in p and "SinglePartition" not in p, p
+
+
+def test_partitioned_writes_rebalance_on_partition_columns(spark, tables_dir):
+    from crease.operators.conform import to_silver
+    from crease.sources import sinks, tables
+
+    silver = to_silver(tables.ball_events(spark, tables_dir))
+    p = plan(sinks.for_write(silver, ("match_id", "batting_team")))
+    assert "REBALANCE_PARTITIONS_BY_COL" in p and "hashpartitioning(match_id" in p
+    assert "Exchange" not in plan(sinks.for_write(silver))
