@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crease.sources.scratch import work_dir
 from crease.sources.tables import table_path
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:

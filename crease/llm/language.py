@@ -63,7 +63,7 @@ def _text_evidence(docs: DataFrame, model: np.ndarray) -> DataFrame:
     of each language up to a constant."""
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text", 4 << 20):
+        for block in text_blocks(batches, "text"):
             data, ends = flat_bytes(block.column("text"))
             buckets = np.zeros(len(data) + 1, np.uint32)
             if len(data) > 2:
@@ -118,7 +118,10 @@ def identify_languages(
     """
     declared = F.lower(F.substring("declared", 1, 2))
     docs = docs.select("doc_id", "text", F.when(declared.isin(*languages), declared).alias("declared"), "host", "suffix")
-    sample = docs.where("declared is not null").orderBy(F.xxhash64("doc_id", "declared")).limit(training_rows)
+    order = F.xxhash64("doc_id", "declared")
+    labelled = docs.where("declared is not null")
+    lowest = labelled.select(order.alias("order")).orderBy("order").limit(training_rows)
+    sample = labelled.where(order <= lowest.agg(F.max("order")).scalar()).limit(training_rows)
     model = trigram_model(sample.select("declared", "text"), languages)
     scored = _text_evidence(docs, model)
     text = [F.col("evidence")[i] * _TEXT_WEIGHT for i in range(len(languages))]
