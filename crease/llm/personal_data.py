@@ -146,12 +146,7 @@ def disclosing_terms(
         "cooccurrence",
     )
     words = F.array_distinct(F.split(F.lower(F.translate("text", _PARTING, " " * len(_PARTING))), " ", -1))
-    with_term = (
-        docs.select(F.explode(words).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("n_term"))
-        .join(both.select("term").distinct(), "term", "left_semi")
-    )
+    with_term = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     total = F.lit(float(docs.count()))
     shared = F.log(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
     return (
