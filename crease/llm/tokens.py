@@ -38,8 +38,8 @@ class ColumnTokenizer:
     """Encodes whole Arrow columns and tokenizes each distinct word once.
 
     A byte-level BPE tokenizer always starts a new word before a space that a
-    visible character follows, after a line break, and between a letter and an
-    ASCII sign. Cutting there first leaves the ids unchanged and turns a block
+    visible character follows, after a line break between visible characters,
+    and between a letter and an ASCII sign. Cutting there first leaves the ids unchanged and turns a block
     of prose into few distinct words. Tokenizers of another kind get whole texts.
     """
 
@@ -74,7 +74,8 @@ class ColumnTokenizer:
         if self._by_word:
             before, after = data[:-1], data[1:]
             edge[:-2] |= (before == _SPACE) & _SOLID[after]
-            edge[1:-1] |= (before == _NEWLINE) & _SOLID[after]
+            line = (data[1:-1] == _NEWLINE) & _SOLID[data[2:]]
+            edge[2:-1] |= line & (_LETTER | _MARK)[data[:-2]]
             edge[1:-1] |= _LETTER[before] & _MARK[after]
         edges = np.flatnonzero(edge)
         words = pa.Array.from_buffers(
