@@ -22,16 +22,17 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from crease.functions.schemas import LANDED_SCHEMA
 from crease.plans.documents import publish_documents
 from crease.plans.refresh import refresh
-from crease.sources import codec, documents, tables, transport
+from crease.sources import codec, documents, sinks, tables, transport
 from crease.streaming import ingest, live
 
 
 def _source(spark: SparkSession, args) -> object:
     if args.kafka:
         return transport.read_kafka_stream(spark, args.kafka, args.topic, args.max_offsets)
-    return transport.read_folder_stream(spark, args.folder)
+    return transport.read_folder_stream(spark, args.folder, max_files=args.max_files)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -58,6 +59,7 @@ def main(argv: list[str] | None = None) -> int:
         cmd.add_argument("--bronze", required=True, help="raw table folder (appended)")
         cmd.add_argument("--once", action="store_true", help="drain what is available, then stop")
         cmd.add_argument("--max-offsets", type=int, help="Kafka records per trigger at most")
+        cmd.add_argument("--max-files", type=int, help="files of a folder per trigger at most")
         if cmd.prog.endswith("ingest"):
             cmd.add_argument("--checkpoint", required=True, help="checkpoint folder (shared storage)")
         else:
@@ -85,7 +87,7 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "refresh":
         parts = tuple(c for c in args.silver_partitions.split(",") if c)
-        outputs = refresh(spark.read.parquet(args.events), args.out.rstrip("/"), parts)
+        outputs = refresh(sinks.read_table(spark, args.events, LANDED_SCHEMA), args.out.rstrip("/"), parts)
         for name, df in outputs.items():
             print(f"{name}\t{df.count()}")
     elif args.command == "publish":

@@ -28,6 +28,11 @@ def document_wickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_phase_wickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wickets, runs and run rate per innings and match phase of the documents."""
+    return documents.document_phase_wickets(tables.match_docs(spark, tables_dir, documents.PHASE_FIELDS))
+
+
 def document_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents lacking fields the delivery flatten depends on."""
     return documents.document_problems(

@@ -59,6 +59,7 @@ def live_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{work}/live",
         f"{work}/checkpoints",
         trigger=DRAIN,
+        from_bronze=True,  # the feed is read and decoded once
     )
     live.drain(queries)
     return row_counts(

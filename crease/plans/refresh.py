@@ -32,6 +32,7 @@ from crease.functions.schemas import (
     PHASE_SCHEMA,
     SILVER_SCHEMA,
 )
+from crease.functions.formulas import strike_rate
 from crease.operators import conform, outliers, scoring
 from crease.plans.deliveries import leading_batters, leading_bowlers
 from crease.sources import codec, scratch, sinks, tables
@@ -126,13 +127,11 @@ def refresh(
     """The whole batch refresh from landed events; returns every output as
     read back, keyed by output name.
 
-    Gold is aggregated, in one grouping-sets pass, from the conformed
-    projection of the same events the silver table was written from. The rows
-    are identical, and one scan of the landed table beats listing and opening
-    the silver table's one folder per match and team.
+    Gold is aggregated, in one grouping-sets pass, from the silver table as
+    written.
     """
     silver = write_silver(events, f"{out}/silver", silver_partitions)
-    gold = write_gold(conform.to_silver(events), f"{out}/gold")
+    gold = write_gold(silver, f"{out}/gold")
     alerts = write_alerts(gold["batters"], gold["bowlers"], f"{out}/alerts")
     exports = write_dashboard(
         gold["batters"], gold["bowlers"], gold["phases"], f"{out}/alerts", f"{out}/dashboard"
@@ -211,11 +210,12 @@ def dashboard_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leaderboard_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the per-match top batters as JSON lines and read them back with
-    an inferred schema (columns in alphabetical order). An empty export infers
+    an inferred schema (columns in alphabetical order). NULLs are written out, so
+    a column without values is still there. An empty export infers
     no columns, so it reads back as the declared columns in that order."""
     out = scratch.work_dir(spark, "leaderboard")
     silver = conform.to_silver(tables.ball_events(spark, tables_dir))
-    write_json_lines(leading_batters(scoring.batting_stats(silver)), out)
+    write_json_lines(leading_batters(scoring.batting_stats(silver)), out, nulls=True)
     back = read_json_lines(spark, out)
     if not back.columns:
         alphabetical = StructType(sorted(BATTER_SCHEMA.fields, key=lambda f: f.name))
@@ -266,23 +266,24 @@ def silver_partition_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, path, SILVER_SCHEMA)
 
 
-def refresh_touched_batters(
-    silver: DataFrame, new_silver: DataFrame, batters: DataFrame
-) -> DataFrame:
-    """Per-match batter totals after adding ``new_silver`` rows, recomputing
-    only the matches they touch.
+def refresh_touched_batters(batters: DataFrame, new_silver: DataFrame) -> DataFrame:
+    """Per-match batter totals after adding ``new_silver`` rows to ``batters``.
 
-    ``silver`` is the existing conformed layer, ``batters`` the existing gold
-    table built from it. Untouched matches keep their rows as they were; the
-    touched matches (a NULL match id included) are recomputed from their old
-    and new deliveries, fetched with a semi-join on the touched match ids.
+    Runs and balls add up, so only the new deliveries are aggregated; the
+    existing rows of the matches they touch (a NULL match id included) are added
+    to them, and every other row stays as it was.
     """
-    touched = new_silver.select(F.col("match_id").alias("_m")).distinct()
-    on_old = silver["match_id"].eqNullSafe(touched["_m"])
-    old_rows = silver.join(touched, on_old, "left_semi")
-    fresh = scoring.batting_stats(old_rows.unionByName(new_silver.select(*silver.columns)))
-    kept = batters.join(touched, batters["match_id"].eqNullSafe(touched["_m"]), "left_anti")
-    return kept.unionByName(fresh)
+    new = scoring.batting_stats(new_silver)
+    touched = new.select(F.col("match_id").alias("_m")).distinct()
+    same_match = batters["match_id"].eqNullSafe(touched["_m"])
+    fresh = (
+        batters.join(touched, same_match, "left_semi")
+        .unionByName(new)
+        .groupBy("player_name", "match_id")
+        .agg(F.sum("total_runs").alias("total_runs"), F.sum("balls_faced").alias("balls_faced"))
+        .withColumn("strike_rate", strike_rate("total_runs", "balls_faced"))
+    )
+    return batters.join(touched, same_match, "left_anti").unionByName(fresh)
 
 
 def gold_upsert_touched_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,14 +291,13 @@ def gold_upsert_touched_matches(spark: SparkSession, tables_dir: str) -> DataFra
     feed; equals a full rebuild over landed events and feed together.
 
     The existing gold table is built from the landed events and written
-    first; the merge then recomputes the touched matches from their landed
-    and new deliveries and keeps every other row of that table as it was.
+    first; the merge then reads that table and the feed only.
     """
     work = scratch.work_dir(spark, "gold-upsert")
     silver = conform.to_silver(tables.ball_events(spark, tables_dir))
     write_table(scoring.batting_stats(silver), f"{work}/gold/batters")
     batters = read_table(spark, f"{work}/gold/batters", BATTER_SCHEMA)
     new = conform.to_silver(codec.decode_records(tables.feed_records(spark, tables_dir)))
-    merged = refresh_touched_batters(silver, new, batters)
+    merged = refresh_touched_batters(batters, new)
     write_table(merged, f"{work}/gold/batters-merged")
     return read_table(spark, f"{work}/gold/batters-merged", BATTER_SCHEMA)

@@ -8,8 +8,9 @@ Decoding rules, inherited from Spark's JSON reader in permissive mode:
 
 * a JSON number in a text field yields its digits;
 * a field of the wrong JSON type, or a missing field, is NULL on its own;
-* a payload that is not a JSON object (``{oops``, a truncated object) yields
-  NULL in all 13 fields;
+* a payload that is not valid UTF-8 text holding a single JSON object
+  (``{oops``, a truncated object, text after the object) yields NULL in all 13
+  fields;
 * unknown fields are ignored.
 """
 
@@ -44,7 +45,7 @@ def encode_events(events: DataFrame, time_col: str = "event_time") -> DataFrame:
 def decoded(value: str | Column = "value") -> Column:
     """The decoded event struct of a payload column."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), EVENT_SCHEMA)
+    return F.from_json(F.when(is_json_object(v), v.cast("string")), EVENT_SCHEMA)
 
 
 def decode_records(
@@ -71,4 +72,5 @@ def is_json_object(value: str | Column = "value") -> Column:
     """True when the bytes are valid UTF-8 text holding one JSON object."""
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
-    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(), F.lit(False))
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.is_valid_utf8(text) & single & F.json_object_keys(text).isNotNull(), F.lit(False))

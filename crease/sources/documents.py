@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.functions.formulas import zero_if_null
+from crease.functions.formulas import match_phase, runs_per_over, zero_if_null
 from crease.functions.schemas import EVENT_COLUMNS
 
 
@@ -37,6 +37,10 @@ WICKET_FIELDS = (
     f"{_DELIVERY}.bowler",
     f"{_DELIVERY}.wickets",
 )
+PHASE_FIELDS = (
+    "file_name", "info.event.match_number", "innings.team", "innings.overs.over", f"{_DELIVERY}.runs.total",
+    f"{_DELIVERY}.extras.wides", f"{_DELIVERY}.extras.noballs", f"{_DELIVERY}.wickets.kind",
+)
 INDEX_FIELDS = (
     "file_name",
     "info.event.match_number",
@@ -145,6 +149,35 @@ def document_wickets(docs: DataFrame) -> DataFrame:
     )
 
 
+def document_phase_wickets(docs: DataFrame) -> DataFrame:
+    """Runs, legal balls, wickets and run rate per innings and match phase.
+
+    Innings are told apart by their place in the document, so a super over
+    stays apart from its team's innings. A document present twice gives its
+    rows twice, under its two file names.
+    """
+    overs = docs.select(
+        "file_name", _match_id().alias("match_id"), F.posexplode("innings").alias("at", "i")
+    ).select(
+        "file_name", "match_id", (F.col("at") + 1).alias("innings_no"), F.col("i.team").alias("batting_team"),
+        F.explode("i.overs").alias("o"),
+    )
+    deliveries = overs.select(
+        "file_name", "innings_no", "match_id", "batting_team", match_phase("o.over").alias("match_phase"),
+        F.explode("o.deliveries").alias("d"),
+    )
+    legal = (zero_if_null("d.extras.wides") == 0) & (zero_if_null("d.extras.noballs") == 0)
+    return (
+        deliveries.groupBy("file_name", "innings_no", "match_id", "batting_team", "match_phase")
+        .agg(
+            F.sum(zero_if_null("d.runs.total")).cast("bigint").alias("phase_runs"),
+            F.count_if(legal).alias("phase_legal_balls"),
+            F.sum(_len(F.col("d.wickets"))).cast("bigint").alias("phase_wickets_lost"),
+        )
+        .withColumn("phase_run_rate", runs_per_over("phase_runs", "phase_legal_balls"))
+    )
+
+
 def _len(c: F.Column) -> F.Column:
     return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
 

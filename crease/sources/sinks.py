@@ -50,10 +50,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
+def write_json_lines(df: DataFrame, path: str, nulls: bool = False) -> None:
     """Write one JSON object per row, replacing earlier contents. NULL fields
-    are omitted from the objects."""
-    df.write.mode("overwrite").json(path)
+    are omitted from the objects unless ``nulls`` is set, which lets readers
+    that infer the schema see a column without values."""
+    df.write.mode("overwrite").option("ignoreNullFields", not nulls).json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

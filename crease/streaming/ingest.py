@@ -52,7 +52,7 @@ def start_bronze(
     source partitions.
     """
     if spread:
-        salt = F.pmod(F.xxhash64("event_time"), F.lit(spread))
+        salt = F.pmod(F.xxhash64(*events.columns), F.lit(spread))
         events = events.repartition(*[F.col(c) for c in partition_by], salt)
     writer = (
         events.writeStream.outputMode("append")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from crease.__main__ import main
-from crease.sources import sinks
-from crease.functions.schemas import BRONZE_SCHEMA
+from builders import delivery, events
+from crease.sources import codec, sinks, transport
+from crease.functions.schemas import BATTER_SCHEMA, BRONZE_SCHEMA
 from crease.streaming import live
 
 
@@ -55,3 +56,14 @@ def test_console_totals(spark, data_root, scratch_dir):
     assert main(["publish", "--docs", docs, "--folder", topic]) == 0
     assert main(["live", "--folder", topic, "--bronze", f"{scratch_dir}/bronze", "--out", f"{scratch_dir}/live",
                  "--checkpoints", f"{scratch_dir}/cp", "--once", "--console-rows", "3"]) == 0
+
+
+def test_ingest_then_refresh_keeps_match_ids_as_text(spark, scratch_dir):
+    topic = f"{scratch_dir}/topic"
+    rows = [delivery(match_id="067", ball=b) for b in (1, 2, 3)] + [delivery(match_id="67", ball=b) for b in (1, 2)]
+    transport.publish_to_folder(codec.encode_events(events(spark, rows)), topic)
+    assert main(["ingest", "--folder", topic, "--bronze", f"{scratch_dir}/bronze",
+                 "--checkpoint", f"{scratch_dir}/cp", "--once", "--max-files", "1"]) == 0
+    assert main(["refresh", "--events", f"{scratch_dir}/bronze", "--out", f"{scratch_dir}/out"]) == 0
+    batters = sinks.read_table(spark, f"{scratch_dir}/out/gold/batters", BATTER_SCHEMA)
+    assert sorted((r.match_id, r.balls_faced) for r in batters.collect()) == [("067", 3), ("67", 2)]

@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from builders import delivery, events
-from crease.functions.schemas import EVENT_COLUMNS, MATCH_DOC_SCHEMA
+from crease.functions.schemas import EVENT_COLUMNS, MATCH_DOC_SCHEMA, select_fields
 from crease.operators import audits
 from crease.sources import codec, documents
 
@@ -169,3 +169,34 @@ def test_nest_then_flatten_round_trip(spark):
     ev = events(spark, rows).drop("event_time")
     flat = documents.flatten_documents(_nest(ev))
     assert sorted(map(tuple, flat.collect()), key=str) == sorted(map(tuple, ev.collect()), key=str)
+
+
+def test_only_a_single_valid_object_decodes(spark):
+    # Payloads deliberately damaged for this test.
+    good = b'{"match_id": 5, "over": "x"}'
+    bad = [b'{"match_id": 5} junk', b'{"match_id": 5}{"match_id": 6}', b'{"match_id": "\xff"}', b"[1]", b"", None]
+    rows = spark.createDataFrame([(v,) for v in [good, *bad]], "value binary")
+    found = rows.select(codec.is_json_object(), codec.decoded()["match_id"], codec.decoded()["over"]).collect()
+    assert [tuple(r) for r in found] == [(True, "5", None)] + [(False, None, None)] * len(bad)
+
+
+def test_phase_wickets_keep_super_overs_apart(spark):
+    def over(number, *deliveries):
+        return {"over": number, "deliveries": list(deliveries)}
+
+    def ball(runs, wides=None, wickets=None):
+        return {"runs": {"total": runs}, "extras": wides and {"wides": wides}, "wickets": wickets}
+
+    out = [{"kind": "bowled"}]
+    innings = [
+        {"team": "Red", "overs": [over(5, ball(4), ball(1, wides=1), ball(None, wickets=out * 2)), over(6, ball(2))]},
+        {"team": "Red", "overs": [over(0, ball(6, wickets=out)), over(1)]},
+    ]
+    docs = spark.createDataFrame([{"file_name": "f", "info": {"event": {"match_number": 7}}, "innings": innings}],
+                                 select_fields(MATCH_DOC_SCHEMA, documents.PHASE_FIELDS))
+    rows = sorted(map(tuple, documents.document_phase_wickets(docs).collect()))
+    assert rows == [
+        ("f", 1, "7", "Red", "Middle Overs", 2, 1, 0, 12.0),
+        ("f", 1, "7", "Red", "Powerplay", 5, 2, 2, 15.0),
+        ("f", 2, "7", "Red", "Powerplay", 6, 1, 1, 36.0),
+    ]

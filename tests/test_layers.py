@@ -66,6 +66,6 @@ def test_touched_match_refresh_equals_full_rebuild(spark):
     new = [delivery(match_id="2", ball=7, batsman="P9", runs_batter=3, runs_total=3), delivery(match_id=None, ball=8, batsman="P1")]
     silver_old = conform.to_silver(events(spark, old))
     silver_new = conform.to_silver(events(spark, new))
-    merged = refresh.refresh_touched_batters(silver_old, silver_new, scoring.batting_stats(silver_old))
+    merged = refresh.refresh_touched_batters(scoring.batting_stats(silver_old), silver_new)
     full = scoring.batting_stats(conform.to_silver(events(spark, old + new)))
     assert diff(spark_rows(merged), spark_rows(full)) == ""

@@ -5,6 +5,8 @@ The feed records here are made up for the tests.
 
 from __future__ import annotations
 
+import pytest
+
 from datetime import timedelta
 
 from builders import T0, delivery, events
@@ -153,7 +155,7 @@ def test_compacted_changelog_equals_batch(spark, scratch_dir):
     )
     live.drain([q])
     # seven arrivals, one batch each (epochs 0-6): snapshots at 2, 4 and 6
-    assert spark.read.parquet(f"{log}/_compacted/_latest").first()[0] == 6
+    assert sorted(r.epoch for r in spark.read.parquet(f"{log}/_compacted/_latest").collect()) == [2, 4, 6]
     batch = live.batter_match_totals(events(spark, rows))
     got = live.current_rows(spark, log, live.BATTER_MATCH_KEYS)
     assert diff(spark_rows(got), spark_rows(batch)) == ""
@@ -183,3 +185,21 @@ def test_publish_keeps_or_stamps_record_time(spark, scratch_dir):
     transport.publish_to_folder(codec.encode_events(ev).select("value"), f"{scratch_dir}/stamped")
     stamped = spark.read.parquet(f"{scratch_dir}/stamped")
     assert stamped.where("timestamp IS NULL").count() == 0 and stamped.select("topic").distinct().count() == 1
+
+
+def test_changelog_without_its_first_batches_needs_a_snapshot(spark, scratch_dir):
+    log, schema = f"{scratch_dir}/log", "k string, n long"
+    both = spark.createDataFrame([("a", 1), ("b", 1)], schema)
+    both.write.parquet(f"{log}/epoch=0")
+    live.compact(spark, log, ["k"], 0, both.schema)
+    spark.createDataFrame([("a", 2)], schema).write.parquet(f"{log}/epoch=1")
+    live.compact(spark, log, ["k"], 0, both.schema)  # a retried batch
+    assert sorted(map(tuple, live.current_rows(spark, log, ["k"]).collect())) == [("a", 2), ("b", 1)]
+
+    lost = f"{scratch_dir}/lost"  # only a later batch, and pointers to nothing
+    spark.createDataFrame([("a", 2)], schema).write.parquet(f"{lost}/epoch=1")
+    with pytest.raises(ValueError, match="incomplete"):
+        live.current_rows(spark, lost, ["k"])
+    spark.createDataFrame([], "epoch long").write.parquet(f"{lost}/_compacted/_latest")
+    with pytest.raises(ValueError, match="incomplete"):
+        live.current_rows(spark, lost, ["k"])
