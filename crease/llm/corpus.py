@@ -15,6 +15,7 @@ from crease.sources.scratch import work_dir
 from crease.sources.tables import table_path
 
 BLOCK_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -36,7 +37,14 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
 def map_batches(
     df: DataFrame, change: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """``df.mapInArrow`` with this package sent along to the Python workers."""
+    """``df.mapInArrow`` with this package sent along to the Python workers.
+
+    Spark hands over 64 MB of text at a time, which both sides of every task
+    hold in memory. A session that sets no limit of its own gets a lower one.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if df.sparkSession.conf.get(limit, None) is None:
+        df.sparkSession.conf.set(limit, BATCH_BYTES)
     context = df.sparkSession.sparkContext
     if not any(path.endswith("/crease.zip") for path in context.listFiles):
         package = Path(__file__).parents[1]
