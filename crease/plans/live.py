@@ -1,5 +1,5 @@
 """Live-feed jobs: the feed read as a stream, its running totals, and the
-alerts and leaderboard kept current from them.
+alerts and leaderboard derived from them.
 
 The table folder's ``feed_records`` dataset stands in for the topic: a file
 stream over it, restricted to that file name, delivers its records the way a
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.functions.schemas import BRONZE_SCHEMA
@@ -85,102 +84,63 @@ def _running(
     build: Callable[[DataFrame], DataFrame],
     keys: list[str],
     watermark: str | None = None,
-    then: Callable[[SparkSession, str], None] | None = None,
-) -> tuple[str, DataFrame]:
+) -> DataFrame:
     """Drain the feed through one running total kept as a changelog; returns
-    the changelog folder and the current rows."""
+    its current rows."""
     work = scratch.work_dir(spark, "live-total")
     events = ingest.bronze_events(feed_stream(spark, tables_dir))
     if watermark:
         events = events.withWatermark("event_time", watermark)
     table = f"{work}/changelog"
-    q = live.start_changelog(
-        build(events), table, f"{work}/checkpoint", DRAIN, then=then, keys=keys
-    )
-    live.drain([q])
-    return table, live.current_rows(spark, table, keys, live.total_schema(build, spark))
+    live.drain([live.start_changelog(build(events), table, f"{work}/checkpoint", DRAIN, keys=keys)])
+    return live.current_rows(spark, table, keys, live.total_schema(build, spark))
 
 
 def live_team_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final running innings score after the whole feed has streamed in."""
-    return _running(spark, tables_dir, live.team_score, live.TEAM_KEYS)[1]
+    return _running(spark, tables_dir, live.team_score, live.TEAM_KEYS)
 
 
 def live_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running innings score with a two-minute event-time delay declared; late
     records still count because no grouping key is an event-time column."""
-    return _running(
-        spark, tables_dir, live.team_score, live.TEAM_KEYS, watermark=live.WATERMARK_DELAY
-    )[1]
+    return _running(spark, tables_dir, live.team_score, live.TEAM_KEYS, watermark=live.WATERMARK_DELAY)
 
 
 def live_batting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final running batter totals per match, innings and batter."""
-    return _running(spark, tables_dir, live.batting, live.BATTING_KEYS)[1]
+    return _running(spark, tables_dir, live.batting, live.BATTING_KEYS)
 
 
 def live_bowling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final running bowler totals per match, innings and bowler."""
-    return _running(spark, tables_dir, live.bowling, live.BOWLING_KEYS)[1]
+    return _running(spark, tables_dir, live.bowling, live.BOWLING_KEYS)
 
 
 def live_phase_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final running runs, legal balls and run rate per match, team, phase."""
-    return _running(spark, tables_dir, live.phase_totals, live.PHASE_KEYS)[1]
-
+    return _running(spark, tables_dir, live.phase_totals, live.PHASE_KEYS)
 
-def _batters_now(spark: SparkSession, changelog: str) -> DataFrame:
-    schema = live.total_schema(live.batter_match_totals, spark)
-    return live.current_rows(spark, changelog, live.BATTER_MATCH_KEYS, schema)
 
-
-def _derived(
-    spark: SparkSession,
-    path: str,
-    changelog: str,
-    write: Callable[[SparkSession, str], None],
-) -> DataFrame:
-    """A result kept current after each batch; computed once now if no batch
-    ran (an empty feed)."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-    write(spark, changelog)
-    return spark.read.parquet(path)
-
-
-def refresh_batting_alerts(spark: SparkSession, changelog: str) -> None:
-    """Re-score the current per-match batter totals; replaces ``<changelog>-alerts``."""
-    scored = outliers.score_global(_batters_now(spark, changelog), "strike_rate", "sr_z_score")
-    alerts = scored.where(is_outlier("sr_z_score")).select(
+def batting_alerts_now(batters: DataFrame) -> DataFrame:
+    """Outlier strike rates among the current per-match batter totals."""
+    scored = outliers.score_global(batters, "strike_rate", "sr_z_score")
+    return scored.where(is_outlier("sr_z_score")).select(
         "player_name", "match_id", "strike_rate", "sr_z_score"
     )
-    alerts.write.mode("overwrite").parquet(f"{changelog}-alerts")
-
-
-def refresh_leaderboard(spark: SparkSession, changelog: str) -> None:
-    """Re-rank the current per-match batter totals; replaces ``<changelog>-top``."""
-    leading_batters(_batters_now(spark, changelog)).write.mode("overwrite").parquet(
-        f"{changelog}-top"
-    )
 
 
 def live_batting_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batting outlier alerts kept current as records arrive: after each
-    micro-batch the per-match batter totals are re-scored."""
-    table, _ = _running(
-        spark, tables_dir, live.batter_match_totals, live.BATTER_MATCH_KEYS,
-        then=refresh_batting_alerts,
+    """Batting outlier alerts as of the last micro-batch. They are scored when
+    read, so a reader never meets a table that is being replaced."""
+    return batting_alerts_now(
+        _running(spark, tables_dir, live.batter_match_totals, live.BATTER_MATCH_KEYS)
     )
-    return _derived(spark, f"{table}-alerts", table, refresh_batting_alerts)
 
 
 def live_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-match top five batters kept current as records arrive."""
-    table, _ = _running(
-        spark, tables_dir, live.batter_match_totals, live.BATTER_MATCH_KEYS,
-        then=refresh_leaderboard,
+    """Per-match top five batters as of the last micro-batch. They are ranked
+    when read; a filter on ``match_id`` ranks the chosen matches only."""
+    return leading_batters(
+        _running(spark, tables_dir, live.batter_match_totals, live.BATTER_MATCH_KEYS)
     )
-    return _derived(spark, f"{table}-top", table, refresh_leaderboard)

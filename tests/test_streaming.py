@@ -11,6 +11,8 @@ from datetime import timedelta
 
 from builders import T0, delivery, events
 from crease.functions.schemas import BRONZE_SCHEMA
+from crease.plans.deliveries import leading_batters
+from crease.plans.live import batting_alerts_now
 from crease.sources import codec, sinks, transport
 from crease.streaming import ingest, live
 from crease.streaming.ingest import DRAIN
@@ -203,3 +205,23 @@ def test_changelog_without_its_first_batches_needs_a_snapshot(spark, scratch_dir
     spark.createDataFrame([], "epoch long").write.parquet(f"{lost}/_compacted/_latest")
     with pytest.raises(ValueError, match="incomplete"):
         live.current_rows(spark, lost, ["k"])
+
+
+def test_live_leaderboard_and_alerts_follow_every_batch(spark, scratch_dir):
+    topic, log = f"{scratch_dir}/topic", f"{scratch_dir}/log"
+
+    def innings(runs):  # ten balls by each of eight batters, one of whom scores
+        return [
+            delivery(ball=b, over=o, batsman=f"P{o}", runs_batter=runs if o == 3 else 0)
+            for o in range(8) for b in range(1, 11)
+        ]
+
+    for runs, rate in ((6, 600.0), (0, 300.0)):
+        publish(spark, topic, innings(runs))
+        events_now = ingest.bronze_events(transport.read_folder_stream(spark, topic))
+        totals = live.batter_match_totals(events_now)
+        live.drain([live.start_changelog(totals, log, f"{scratch_dir}/cp", DRAIN, keys=live.BATTER_MATCH_KEYS)])
+        now = live.current_rows(spark, log, live.BATTER_MATCH_KEYS)
+        batch = live.batter_match_totals(ingest.bronze_events(spark.read.parquet(topic)))
+        assert diff(spark_rows(leading_batters(now)), spark_rows(leading_batters(batch))) == ""
+        assert spark_rows(batting_alerts_now(now)) == [("P3", "1001", rate, 2.47)]
