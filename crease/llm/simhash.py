@@ -105,7 +105,11 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
         raise ValueError("max_bits must be 0, 1 or 2")
     near, far = max_bits // 2, (max_bits + 1) // 2
     masks = F.array(*map(F.lit, segment_balls(far)))
-    keys = prints.select("fingerprint").distinct().select("fingerprint", F.explode(masks).alias("mask"))
+    # A fingerprint is eight bytes but becomes up to 65 keys. Adaptive execution
+    # sizes tasks by the bytes before that, so the number of tasks is set here.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = prints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+    keys = spread.select("fingerprint", F.explode(masks).alias("mask"))
     member = F.col("fingerprint")
     table = keys.groupBy(member.bitwiseXOR(F.col("mask")).alias("key")).agg(
         F.min(F.when(F.bit_count("mask") <= near, member)).alias("centre"),
