@@ -106,9 +106,10 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     near, far = max_bits // 2, (max_bits + 1) // 2
     masks = F.array(*map(F.lit, segment_balls(far)))
     # A fingerprint is eight bytes but becomes up to 65 keys. Adaptive execution
-    # sizes tasks by the bytes before that, so the number of tasks is set here.
+    # sizes tasks by the bytes before that, so the number of tasks is set here, by
+    # another hash than that of distinct(), whose own shuffle would be reused.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = prints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+    spread = prints.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
     keys = spread.select("fingerprint", F.explode(masks).alias("mask"))
     member = F.col("fingerprint")
     table = keys.groupBy(member.bitwiseXOR(F.col("mask")).alias("key")).agg(
