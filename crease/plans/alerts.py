@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.functions.formulas import Z_THRESHOLD, is_outlier
-from crease.operators import outliers, scoring
+from crease.operators import expectation, outliers, scoring
 from crease.plans.deliveries import batting_stats, bowling_stats, silver
+from crease.sources import tables
 
 
 def rate_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,3 +68,9 @@ def phase_rate_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.where(is_outlier("z_score", Z_THRESHOLD)).select(
         "match_id", "batting_team", "match_phase", "run_rate", "z_score"
     )
+
+
+def contextual_batting_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batting performances against what their deliveries in each phase usually
+    bring, far ones flagged."""
+    return expectation.contextual_alerts(tables.ball_events(spark, tables_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.functions.schemas import BRONZE_SCHEMA
+from crease.operators import match_reports
 from crease.sources import codec, documents, scratch, sinks, tables, transport
 from crease.streaming.ingest import ingest_bronze
 
@@ -33,6 +34,21 @@ def document_phase_wickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.document_phase_wickets(tables.match_docs(spark, tables_dir, documents.PHASE_FIELDS))
 
 
+def bowling_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full bowling figures per innings of the documents."""
+    return match_reports.bowling_figures(tables.match_docs(spark, tables_dir, match_reports.BOWLING_FIELDS))
+
+
+def season_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """League table of each competition and season."""
+    return match_reports.season_standings(tables.match_docs(spark, tables_dir, match_reports.STANDINGS_FIELDS))
+
+
+def player_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directory of registered players, telling apart those who share a name."""
+    return match_reports.player_registry(tables.match_docs(spark, tables_dir, match_reports.REGISTRY_FIELDS))
+
+
 def document_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents lacking fields the delivery flatten depends on."""
     return documents.document_problems(

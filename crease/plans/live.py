@@ -13,10 +13,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from crease.functions.schemas import BRONZE_SCHEMA
-from crease.functions.formulas import is_outlier
-from crease.operators import outliers
+from crease.functions.schemas import BRONZE_SCHEMA, RECORD_SCHEMA
+from crease.functions.formulas import is_outlier, runs_per_over
+from crease.operators import outliers, scoring
+from crease.operators.match_reports import FULL_INNINGS_BALLS
 from crease.plans.deliveries import leading_batters
 from crease.plans.refresh import row_counts
 from crease.sources import scratch, sinks, tables, transport
@@ -87,13 +90,19 @@ def _running(
 ) -> DataFrame:
     """Drain the feed through one running total kept as a changelog; returns
     its current rows."""
-    work = scratch.work_dir(spark, "live-total")
     events = ingest.bronze_events(feed_stream(spark, tables_dir))
     if watermark:
         events = events.withWatermark("event_time", watermark)
+    return _drained(build(events), keys, live.total_schema(build, spark))
+
+
+def _drained(totals: DataFrame, keys: list[str], schema: StructType) -> DataFrame:
+    """Run a streaming total over all available records; returns its current rows."""
+    spark = totals.sparkSession
+    work = scratch.work_dir(spark, "live-total")
     table = f"{work}/changelog"
-    live.drain([live.start_changelog(build(events), table, f"{work}/checkpoint", DRAIN, keys=keys)])
-    return live.current_rows(spark, table, keys, live.total_schema(build, spark))
+    live.drain([live.start_changelog(totals, table, f"{work}/checkpoint", DRAIN, keys=keys)])
+    return live.current_rows(spark, table, keys, schema)
 
 
 def live_team_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,3 +153,44 @@ def live_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leading_batters(
         _running(spark, tables_dir, live.batter_match_totals, live.BATTER_MATCH_KEYS)
     )
+
+
+def live_dot_ball_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running share of dot balls per bowler and match."""
+    return _running(spark, tables_dir, scoring.dot_ball_rates, live.BOWLER_MATCH_KEYS)
+
+
+def live_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, undecodable payloads and incomplete events per hour of the feed."""
+    schema = live.total_schema(live.feed_health, spark, RECORD_SCHEMA)
+    return _drained(live.feed_health(feed_stream(spark, tables_dir)), live.HOUR_KEYS, schema)
+
+
+def chases(innings: DataFrame) -> DataFrame:
+    """State of the chase in every match with exactly two innings.
+
+    The innings whose first record came later is chasing (ties: the later team
+    name). Balls left and runs needed never fall below 0.
+    """
+    state = F.struct("started", "inning", "runs", "legal_balls")
+    return (
+        innings.groupBy("match_id")
+        .agg(F.count("*").alias("n"), F.min(state).alias("first"), F.max(state).alias("second"))
+        .where("n = 2")
+        .select(
+            "match_id",
+            F.col("second.inning").alias("chasing_team"),
+            (F.col("first.runs") + 1).alias("target"),
+            "second.runs",
+            "second.legal_balls",
+        )
+        .withColumn("runs_needed", F.greatest(F.col("target") - F.col("runs"), F.lit(0)))
+        .withColumn("balls_left", F.greatest(F.lit(FULL_INNINGS_BALLS) - F.col("legal_balls"), F.lit(0)))
+        .withColumn("required_rate", runs_per_over("runs_needed", "balls_left"))
+    )
+
+
+def live_chase_tracker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Target, runs needed, balls left and required rate of every chase, worked out
+    from the running innings totals when read."""
+    return chases(_running(spark, tables_dir, live.chase_progress, live.TEAM_KEYS))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from crease.functions.schemas import LANDED_SCHEMA, MATCH_DOC_SCHEMA, RECORD_SCHEMA, select_fields
 
@@ -64,13 +64,32 @@ def read_match_json(spark: SparkSession, path: str) -> DataFrame:
     Multi-line JSON files cannot be split, so parallelism comes from the file
     count. The schema is declared: inference would be slow and would turn data
     (player names) into fields. Missing keys read as NULL instead of failing.
+    The files key players by team and identifiers by name; both come as lists.
     ``file_name`` is the base name of each file.
     """
-    body = StructType([MATCH_DOC_SCHEMA[c] for c in ("meta", "info", "innings")])
+    maps = {
+        "players": MapType(StringType(), ArrayType(StringType())),
+        "registry": StructType().add("people", MapType(StringType(), StringType())),
+    }
+    info = StructType()
+    for field in MATCH_DOC_SCHEMA["info"].dataType:
+        info.add(field.name, maps.get(field.name, field.dataType))
+    body = StructType().add(MATCH_DOC_SCHEMA["meta"]).add("info", info).add(MATCH_DOC_SCHEMA["innings"])
+    players = F.transform(
+        F.map_entries("info.players"), lambda e: F.struct(e["key"].alias("team"), e["value"].alias("names"))
+    )
+    registry = F.transform(
+        F.map_entries("info.registry.people"), lambda e: F.struct(e["key"].alias("name"), e["value"].alias("identifier"))
+    )
     return (
         spark.read.schema(body)
         .option("multiLine", True)
         .option("mode", "PERMISSIVE")
         .json(path)
-        .select(F.col("_metadata.file_name").alias("file_name"), "meta", "info", "innings")
+        .select(
+            F.col("_metadata.file_name").alias("file_name"),
+            "meta",
+            F.col("info").withField("players", players).withField("registry", registry).alias("info"),
+            "innings",
+        )
     )
