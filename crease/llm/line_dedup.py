@@ -73,10 +73,10 @@ def repeated_lines_removed(docs: DataFrame, size: int = WINDOW_LINES) -> DataFra
         .groupBy("doc", "run")
         .agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
     )
-    covered = merged.groupBy(F.xxhash64("doc").alias("key")).agg(
+    covered = merged.groupBy("doc").agg(
         F.sort_array(F.collect_list(F.struct(F.col("begin").alias("first"), F.col("end").alias("last")))).alias("runs")
     )
-    marked = docs.select("doc_id", "text", F.xxhash64(doc).alias("key")).join(covered, "key", "left")
+    marked = docs.select("doc_id", "text", doc.alias("doc")).join(covered, "doc", "left")
 
     def stays(_: Column, at: Column) -> Column:
         return ~F.exists("runs", lambda run: (at + 1).between(run["first"], run["last"]))

@@ -33,6 +33,14 @@ def test_repeated_passages_keep_their_first_copy(spark):
     assert [tuple(run) for run in found[2].removed] == [(2, 4)] and found[7].lines == 0
 
 
+def test_passages_repeated_by_rows_without_an_id(spark):
+    rows = [(1, "a\nb\nc\nx"), (None, "q\na\nb\nc"), (None, "own\na\nb\nc")]
+    found = repeated_lines_removed(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = sorted((r.doc_id or 0, r.text) for r in found)
+    # The rows without an id come first, in an order set by their texts.
+    assert texts in ([(0, "own"), (0, "q\na\nb\nc"), (1, "x")], [(0, "own\na\nb\nc"), (0, "q"), (1, "x")])
+
+
 def plain_spans(text):
     """The four patterns as they are stated, without any shortcut."""
     def digits(found):
