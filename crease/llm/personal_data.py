@@ -1,15 +1,17 @@
 """Find and remove personal data, and the terms that would give it away.
 
-Addresses, card and phone numbers are found by their form. A word beside them
-can reveal them as well: where documents that mention one number keep using the
-same rare word, the word points to the number. The corpus tells how strongly,
-as the share of the number's information content that the word discloses.
+Addresses, card and phone numbers are found by their form. A word of the same
+document can reveal them as well: where documents that mention one number keep
+using the same rare word, the word points to the number. The corpus tells how
+strongly, as the share of the number's information content that the word
+discloses.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -20,8 +22,6 @@ from crease.llm.corpus import map_batches, read, staged, text_blocks
 
 KINDS = ("email", "ip", "card", "phone")
 DISCLOSURE = 0.5  # share of an entity's information that a term may reveal
-MIN_DOCUMENTS = 3  # documents behind a co-occurrence before it counts
-CONTEXT = 60  # characters on either side of an entity that hold its terms
 
 _LOCAL_END = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -67,118 +67,114 @@ def entity_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def nearby_terms(text: str, spans: list[tuple[str, int, int]], at: int) -> list[tuple[str, int, int]]:
-    """Lower-cased terms within ``CONTEXT`` characters of a span, outside all spans."""
-    _, start, end = spans[at]
-    low, high = max(start - CONTEXT, 0), min(end + CONTEXT, len(text))
-    part = text[low:high].translate(_PARTED)
-    terms = []
-    for found in _TERM.finditer(part):
-        a, b = low + found.start(), low + found.end()
-        cut = (a == low and low > 0) or (b == high and high < len(text))  # perhaps part of a term
-        if not cut and b - a > 2 and all(b <= s or a >= e for _, s, e in spans):
-            terms.append((text[a:b].lower(), a, b))
+def plain_terms(text: str, spans: list[tuple[str, int, int]]) -> dict[str, list[tuple[int, int]]]:
+    """Lower-cased terms of three or more characters and where they lie outside all spans."""
+    starts, ends = [], []  # of the spans, merged where they overlap
+    for start, end in sorted((start, end) for _, start, end in spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    terms: dict[str, list[tuple[int, int]]] = {}
+    for found in _TERM.finditer(text.translate(_PARTED)):
+        a, b = found.span()
+        if b - a > 2:
+            after = bisect_right(ends, a)
+            if after == len(ends) or b <= starts[after]:
+                terms.setdefault(text[a:b].lower(), []).append((a, b))
     return terms
 
 
 _PARTED = str.maketrans(_PARTING, " " * len(_PARTING))
-_TERMS = "array<struct<term:string,start:int,end:int>>"
+_TERMS = "array<struct<term:string,at:array<struct<start:int,end:int>>>>"
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
 def entities(docs: DataFrame) -> DataFrame:
     """Per document row: ``doc_id``; ``row``, a digest that names the row; its
-    ``spans``; and ``mentions``, each entity's digest with the terms near it."""
+    ``spans``; the digests of its distinct ``entities``; and, if it has any, the
+    ``terms`` of its whole text."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
-            spans, mentions, rows = [], [], []
+            spans, held, terms, rows = [], [], [], []
             for doc_id, text in zip(block.column("doc_id").to_pylist(), block.column("text").to_pylist()):
                 text = text or ""
                 found = entity_spans(text)
                 spans.append([dict(zip(("kind", "start", "end"), span)) for span in found])
-                mentions.append(
+                names = dict.fromkeys(f"{kind}:{text[start:end]}" for kind, start, end in found)
+                held.append([hashlib.blake2b(name.encode(), digest_size=16).digest() for name in names])
+                terms.append(
                     [
-                        {
-                            "entity": hashlib.blake2b(f"{kind}:{text[start:end]}".encode(), digest_size=16).digest(),
-                            "terms": [dict(zip(("term", "start", "end"), t)) for t in nearby_terms(text, found, at)],
-                        }
-                        for at, (kind, start, end) in enumerate(found)
+                        {"term": term, "at": [{"start": start, "end": end} for start, end in at]}
+                        for term, at in (plain_terms(text, found) if found else {}).items()
                     ]
                 )
                 rows.append(hashlib.blake2b(f"{doc_id}:{text if found else ''}".encode(), digest_size=16).digest())
             span = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
-            term = pa.list_(pa.struct({"term": pa.string(), "start": pa.int32(), "end": pa.int32()}))
+            at = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
             yield pa.RecordBatch.from_arrays(
                 [
                     block.column("doc_id"),
                     pa.array(rows, pa.binary()),
                     pa.array(spans, span),
-                    pa.array(mentions, pa.list_(pa.struct({"entity": pa.binary(), "terms": term}))),
+                    pa.array(held, pa.list_(pa.binary())),
+                    pa.array(terms, pa.list_(pa.struct({"term": pa.string(), "at": at}))),
                 ],
-                names=["doc_id", "row", "spans", "mentions"],
+                names=["doc_id", "row", "spans", "entities", "terms"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, row binary, spans {_SPANS}, mentions array<struct<entity:binary,terms:{_TERMS}>>"
+    schema = f"doc_id {kind}, row binary, spans {_SPANS}, entities array<binary>, terms {_TERMS}"
     return map_batches(docs.select("doc_id", "text"), find, schema)
 
 
-def disclosing_terms(
-    docs: DataFrame, found: DataFrame, disclosure: float = DISCLOSURE, min_documents: int = MIN_DOCUMENTS
-) -> DataFrame:
-    """Pairs (``entity``, ``term``) in which the term gives the entity away.
+def disclosing_terms(docs: DataFrame, found: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
+    """Terms that give away an entity of their row: ``row``, ``term`` and its places ``at``.
 
     With p the share of documents that hold something, a term discloses
-    log(p(both) / p(entity) p(term)) of the entity's -log p(entity). Pairs at or
-    over the ``disclosure`` share are returned if ``min_documents`` hold both.
+    log(p(entity given term) / p(entity)) of the entity's -log p(entity). Terms at
+    or over the ``disclosure`` share are returned. So that few documents do not
+    count as certainty, p(entity given term) is estimated with one more document
+    that has the term, and the entity as often as any document has it.
     """
-    mentions = found.select("row", F.explode("mentions").alias("m")).select("row", "m.entity", "m.terms.term")
-    with_entity = mentions.select("row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    often = with_entity.where(F.col("n_entity") >= min_documents)
-    both = staged(
-        mentions.join(often, "entity")
-        .select("row", "entity", "n_entity", F.explode("term").alias("term"))
-        .distinct()
-        .groupBy("entity", "n_entity", "term")
-        .agg(F.count("*").alias("n_both"))
-        .where(F.col("n_both") >= min_documents),
-        "cooccurrence",
-    )
+    mentions = found.select("row", F.explode("entities").alias("entity"))
+    # Entities of the same documents have the same terms and are counted as one.
+    place = [F.sum(F.xxhash64(F.lit(seed), "row").cast("decimal(20,0)")) for seed in (1, 2)]
+    places = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"), F.xxhash64(*place).alias("place"))
+    held = staged(mentions.join(places, "entity").select("row", "place", "n_entity").distinct(), "entity-places")
+    pairs = found.select("row", "terms").join(held, "row").select("row", "place", "n_entity", F.inline("terms"))
+    both = pairs.groupBy("place", "n_entity", "term").agg(F.count("*").alias("n_both"))
     words = F.array_distinct(F.split(F.lower(F.translate("text", _PARTING, " " * len(_PARTING))), " ", -1))
     with_term = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     total = F.lit(float(docs.count()))
-    shared = F.log(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
-    return (
+    given_term = (F.col("n_both") + F.col("n_entity") / total) / (F.col("n_term") + 1)
+    telling = (
         both.join(with_term, "term")
-        .where(shared >= disclosure * F.log(total / F.col("n_entity")))
+        .where(F.log(given_term * total / F.col("n_entity")) >= disclosure * F.log(total / F.col("n_entity")))
         .where(F.col("n_entity") < total)
-        .select("entity", "term")
+        .select("place", "term")
     )
+    return pairs.join(telling, ["place", "term"]).select("row", "term", "at")
 
 
-def personal_spans(
-    docs: DataFrame, disclosure: float = DISCLOSURE, min_documents: int = MIN_DOCUMENTS
-) -> DataFrame:
+def personal_spans(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """Spans of personal data in ``docs`` (``doc_id``, ``text``), whole texts.
 
     Returns one row per document: ``doc_id``, ``spans`` of the four kinds of
     entities (``kind``, ``start``, ``end``; characters, end exclusive) in the
     order of ``entity_spans``, and ``terms``, spans of the kind ``term`` that
-    would disclose an entity next to them. NULL and empty texts have none.
-    Repeated rows each get their spans; other columns are ignored.
+    would disclose an entity of the same document, wherever they stand in it.
+    NULL and empty texts have none. Repeated rows each get their spans; other
+    columns are ignored.
     """
     docs = docs.select("doc_id", "text")
     found = staged(entities(docs), "entities")
-    telling = disclosing_terms(docs, found, disclosure, min_documents)
-    near = found.select("row", F.explode("mentions").alias("m")).select("row", "m.entity", F.explode("m.terms").alias("t"))
-    near = near.select("row", "entity", "t.term", "t.start", "t.end")
-    marked = (
-        near.join(telling, ["entity", "term"])
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("terms"))
-    )
-    with_spans = found.where(F.size("spans") > 0).join(marked, "row", "left")
+    marked = disclosing_terms(docs, found, disclosure).groupBy("row").agg(F.flatten(F.collect_set("at")).alias("at"))
+    terms = F.sort_array(F.transform("at", lambda s: F.struct(F.lit("term").alias("kind"), s["start"], s["end"])))
+    with_spans = found.where(F.size("spans") > 0).select("doc_id", "row", "spans").join(marked, "row", "left")
+    with_spans = with_spans.withColumn("terms", terms)
     none = F.array().cast(_SPANS)
     return with_spans.select("doc_id", "spans", F.coalesce("terms", none).alias("terms")).union(
         found.where(F.size("spans") == 0).select("doc_id", "spans", none)

@@ -78,6 +78,16 @@ def test_terms_that_disclose_an_entity(spark):
     assert clean[1] == "the  :  [phone] or the office" and clean[10] == rows[10][1] and clean[90] is None
 
 
+def test_terms_anywhere_in_the_only_document_of_an_entity(spark):
+    # Names, address and texts are made up for this test.
+    text = "Ottoline Vane signed the note. " + "the plain office text " * 10 + "write to ov@mail.example and ask Ottoline"
+    rows = [(1, text)] + [(i, "ask and write to the plain office text, signed note") for i in range(2, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {row.doc_id: row for row in personal_data.personal_spans(docs).collect()}
+    assert [text[t.start : t.end] for t in found[1].terms] == ["Ottoline", "Vane", "Ottoline"]
+    assert not any(found[i].terms for i in range(2, 60))
+
+
 def test_edited_benchmark_items_are_found(spark):
     rng = random.Random(5)
     items = ["".join(rng.choice("abcdefg hij") for _ in range(rng.randrange(60, 400))) for _ in range(40)] + ["too short", None]
