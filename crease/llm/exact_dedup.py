@@ -43,7 +43,8 @@ def chunk_edges(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Offsets that cut the texts into chunks; every text starts a new one.
 
     A cut follows any 16 bytes whose rolling hash has its top bits clear, and
-    only bytes of the same text count.
+    only bytes of the same text count. A text's first 16 bytes make no cut, so
+    its chunks do not depend on where it lies.
     """
     edge = np.zeros(len(data) + 1, bool)
     if len(data) > _WINDOW:
@@ -53,7 +54,7 @@ def chunk_edges(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         edge[_WINDOW + 1 :] = rolling >> np.uint32(32 - CHUNK_BITS) == 0
         cuts = np.flatnonzero(edge)
         text = np.searchsorted(ends, cuts, "right") - 1
-        edge[cuts[cuts - ends[text] < _WINDOW]] = False
+        edge[cuts[cuts - ends[text] <= _WINDOW]] = False
     edge[ends] = True
     edges = np.flatnonzero(edge)
     parts = -(-np.diff(edges) // LONGEST_CHUNK)

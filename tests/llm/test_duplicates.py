@@ -41,6 +41,19 @@ def test_exact_groups(spark, digest_bytes):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_chunks_do_not_depend_on_the_place_of_a_text(spark):
+    rng = random.Random(8)
+    while True:  # an opening whose 16 bytes ask for a cut
+        opening = "".join(rng.choices("abcdefghij", k=16))
+        total = sum(exact_dedup._GEAR[list(opening.encode())].tolist()) * 0x9E3779B1 % (1 << 32)
+        if total >> (32 - exact_dedup.CHUNK_BITS) == 0:
+            break
+    rows = [(1, opening + " and more"), (2, "another text"), (3, opening + " and more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = {row.doc_id: (row.keep_id, row.group_size, row.kept) for row in exact_dedup.exact_groups(docs).collect()}
+    assert found == {1: (1, 2, True), 2: (2, 1, True), 3: (1, 2, False)}
+
+
 def brute_fingerprint(text):
     words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(len(words) - 2)] or [" ".join(words)] * bool(words)
