@@ -33,6 +33,23 @@ def test_repeated_passages_keep_their_first_copy(spark):
     assert [tuple(run) for run in found[2].removed] == [(2, 4)] and found[7].lines == 0
 
 
+def test_long_lines_and_short_texts_are_passages(spark):
+    long = " ".join(f"word{i}" for i in range(51))
+    rows = [
+        (1, f"{long}\nend"),
+        (2, f"start\n{long} \nmiddle\nlast"),
+        (3, f"{long[:-7]}\nb\nc"),
+        (4, f"{long[:-7]}\nd\ne"),  # fifty words are no long line
+        (5, "two\nlines"),
+        (6, " two\nlines"),
+        (7, "two\nlines\nand more"),  # not the same whole text
+        (8, f"{long}\n{long}"),
+        (9, None),
+    ]
+    found = {r.doc_id: r.text for r in repeated_lines_removed(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {**dict(rows), 2: "start\nmiddle\nlast", 6: "", 8: ""}
+
+
 def test_passages_repeated_by_rows_without_an_id(spark):
     rows = [(1, "a\nb\nc\nx"), (None, "q\na\nb\nc"), (None, "own\na\nb\nc")]
     found = repeated_lines_removed(spark.createDataFrame(rows, "doc_id long, text string")).collect()
