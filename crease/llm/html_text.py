@@ -30,7 +30,6 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_WORD = re.compile(r"[a-z]+")
 _DIGITS = re.compile(r"\d+")
 
 CONTAINERS = frozenset("html body main article section div td".split())
@@ -38,6 +37,8 @@ CONTAINERS = frozenset("html body main article section div td".split())
 ASIDE_TAGS = frozenset("head nav header footer aside form button menu dialog".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu "
+    "main-nav main-menu nav-menu site-nav site-header site-footer page-header page-footer cookie-notice "
+    "cookie-banner cookie-consent social-share share-buttons related-posts related-articles "
     "breadcrumb breadcrumbs header footer sidebar aside widget related recommended cookie cookies consent notice "
     "notices alert popup modal overlay newsletter subscribe signup login share sharing social comment comments "
     "disqus replies respond pagination pager".split()
@@ -46,6 +47,12 @@ BLOCKS = CONTAINERS | ASIDE_TAGS | frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr th pre blockquote figure figcaption "
     "address details summary hr fieldset".split()
 )
+# Never beside the article, whatever their classes say.
+_PAGE_TAGS = frozenset("html body main article".split())
+# Tags that say themselves that they stand beside the article, however long.
+_BESIDE = frozenset("head nav header footer aside".split())
+# What readers wrote may be longer than the article.
+_READERS = frozenset("comment comments disqus replies respond".split())
 _PATH_STEPS = 12
 _ARTICLE_BONUS = {"article": 1.5, "main": 1.2}
 _FROM_CHILD = 0.7
@@ -60,23 +67,32 @@ class Container(NamedTuple):
     last: int
 
 
-def _described(tag: str, attributes: str) -> tuple[str, bool]:
-    """A generalised path step, and whether the element stands beside the article."""
+def _described(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """A generalised path step, and whether the element stands beside the article
+    and holds what readers wrote."""
     names = {name.lower(): a or b or c for name, a, b, c in _NAMES.findall(attributes)} if attributes else {}
-    words = set(_WORD.findall(" ".join(names.values()).lower())) if names else set()
+    whole = {_DIGITS.sub("", name).strip("-_") for name in " ".join(names.values()).lower().split()}
+    aside = tag not in _PAGE_TAGS and (tag in ASIDE_TAGS or bool(whole & ASIDE_NAMES))
     classes = ".".join(sorted(set(_DIGITS.sub("", names.get("class", "")).lower().split())))
-    return f"{tag}.{classes}" if classes else tag, tag in ASIDE_TAGS or bool(words & ASIDE_NAMES)
+    return f"{tag}.{classes}" if classes else tag, aside, aside and bool(whole & _READERS)
 
 
-def parsed(html: str) -> tuple[list[str], list[Container]]:
-    """The text blocks of a page outside menus and the like, and its containers."""
+def parsed(html: str, wrappers: frozenset[int] = frozenset()) -> tuple[list[str], list[Container]]:
+    """The text blocks of a page outside menus and the like, and its containers.
+
+    An element that looks like a menu or a form but holds most of the page's text
+    wraps the article. Such ``wrappers``, named by the place of their tags, are
+    found in a first pass and read like other containers in a second one.
+    """
     blocks: list[str] = []
     inline: list[str] = []
     found: list[Container] = []
     linked = 0  # characters of the current block that are link text
     in_link = False
-    # An open element: tag, step, aside, first block, score so far.
-    stack: list[list] = [["", "", False, 0, 0.0]]
+    # An open element: tag, step, aside, first block, score so far, characters
+    # outside links, and its place if it looks like an aside, -1 for readers' text.
+    stack: list[list] = [["", "", False, 0, 0.0, 0, None]]
+    asides: list[tuple[int, int]] = []  # characters and place
     opened: Counter[str] = Counter()
 
     def end_block() -> None:
@@ -89,7 +105,11 @@ def parsed(html: str) -> tuple[list[str], list[Container]]:
         linked = 0
 
     def close() -> None:
-        tag, _, aside, first, score = stack[-1]
+        tag, _, aside, first, score, plain, place = stack[-1]
+        if place != -1:
+            stack[-2][5] += plain
+            if place is not None:
+                asides.append((plain, place))
         if not aside:
             score *= _ARTICLE_BONUS.get(tag, 1.0)
             if tag in CONTAINERS and score:
@@ -101,10 +121,13 @@ def parsed(html: str) -> tuple[list[str], list[Container]]:
 
     at = 0
     for token in _TOKEN.finditer(html):
-        if not stack[-1][2] and token.start() > at:
+        if token.start() > at:
             text = html[at : token.start()]
-            inline.append(text)
-            linked += len(text) if in_link else 0
+            if not in_link:
+                stack[-1][5] += len(text.strip())
+            if not stack[-1][2]:
+                inline.append(text)
+                linked += len(text) if in_link else 0
         at = token.end()
         tag = (token[3] or "").lower()
         if tag == "br" or token[1]:
@@ -122,15 +145,22 @@ def parsed(html: str) -> tuple[list[str], list[Container]]:
             continue
         if stack[-1][0] in ("p", tag) and stack[-1][0] not in CONTAINERS:
             close()  # its end tag was left out
-        step, aside = _described(tag, token[4])
+        step, aside, readers = _described(tag, token[4])
+        place = -1 if readers else token.start() if aside and tag not in _BESIDE else None
+        if token.start() in wrappers:
+            aside, place = False, None
         if aside or tag in CONTAINERS:  # other blocks only part the text
-            stack.append([tag, step, aside or stack[-1][2], len(blocks), 0.0])
+            stack.append([tag, step, aside or stack[-1][2], len(blocks), 0.0, 0, place])
             opened[tag] += 1
+    stack[-1][5] += len(html[at:].strip())
     if not stack[-1][2]:
         inline.append(html[at:])
     end_block()
     while len(stack) > 1:
         close()
+    large = frozenset(place for plain, place in asides if 2 * plain > stack[0][5])
+    if large and not wrappers:
+        return parsed(html, large)
     if stack[0][4]:
         found.append(Container("", stack[0][4] * _FROM_CHILD, 0, len(blocks)))
     return blocks, found
@@ -163,7 +193,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """The article of every page of ``pages`` (``page_id``, ``url``, ``html``).
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
-    reader comments are left out. Character references are decoded, white space
+    reader comments are left out, unless one other than comments wraps most of the
+    page's text. Character references are decoded, white space
     within a block becomes one space, and blocks are joined by line breaks.
     Returns one row per page: ``page_id``, ``url`` and ``text``, empty for NULL
     or empty pages. Pages without a URL are a host of their own. Repeated rows

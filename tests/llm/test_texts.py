@@ -174,6 +174,18 @@ def test_article_leaves_out_what_stands_beside_it(spark):
     assert found == {**{n: TEXT for n in range(5)}, 9: TEXT, 10: "", 11: "", 12: "just text < here"}
 
 
+def test_wrappers_that_look_like_asides_keep_their_article():
+    inner = "<nav><p>menu</p></nav><div class='post'><p>The text of the article.</p></div><footer>end</footer>"
+    for page in (
+        f"<body class='has-sidebar'>{inner}</body>",
+        f"<body class='sidebar'>{inner}</body>",
+        f"<body><div class='no-comments with-header'>{inner}</div></body>",
+        f"<body><form action='/'>{inner}</form></body>",
+        f"<body><div class='modal'><form>{inner}</form></div></body>",
+    ):
+        assert article(page, None) == "The text of the article."
+
+
 def test_malformed_pages_take_linear_time():
     for page in ("<" * 100_000, "<div " * 20_000, "<div>" * 3000 + "x", '<a "' * 20_000, "<a \"'" * 20_000, "<!--" * 50_000):
         article(page, None)
