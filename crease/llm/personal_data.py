@@ -1,10 +1,9 @@
 """Find and remove personal data, and the terms that would give it away.
 
 Addresses, card and phone numbers are found by their form. A word of the same
-document can reveal them as well: where documents that mention one number keep
-using the same rare word, the word points to the number. The corpus tells how
-strongly, as the share of the number's information content that the word
-discloses.
+document can reveal them as well: where the documents with a word are those
+with a certain number, the word points to the number. The corpus tells how
+much uncertainty about the number a word leaves, in bits.
 """
 
 from __future__ import annotations
@@ -12,8 +11,10 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +22,20 @@ from pyspark.sql import functions as F
 from crease.llm.corpus import map_batches, read, staged, text_blocks
 
 KINDS = ("email", "ip", "card", "phone")
-DISCLOSURE = 0.5  # share of an entity's information that a term may reveal
+LEFT_BITS = 2.3  # a term that leaves less uncertainty about an entity discloses it
+CONFIDENCE = 1.96  # standard deviations, for 95 %
 
 _LOCAL_END = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_PARTING = "\t\n\r.,;:!?()[]\"'|"  # part terms, like the space
-_TERM = re.compile(r"[^ ]+")
+_TERM = re.compile(r"""[^\x20\x09-\x0D.,;:!?()\[\]"'|]{3,}""")
+_TERM_BYTES = bytes(  # what parts terms becomes a space, letters A-Z lower case
+    0x20 if chr(b) in "\t\n\x0b\x0c\r.,;:!?()[]\"'|" else b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)
+)
+_HELD_TERMS = 400_000  # counted in a task's memory before they are passed on
+_PART = 1 << 20
 
 
 def _luhn(digits: str) -> bool:
@@ -67,8 +73,16 @@ def entity_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def plain_terms(text: str, spans: list[tuple[str, int, int]]) -> dict[str, list[tuple[int, int]]]:
-    """Lower-cased terms of three or more characters and where they lie outside all spans."""
+def _term_hash(term: bytes) -> int:
+    """A signed 64-bit name for a term in lower case."""
+    import xxhash
+
+    value = xxhash.xxh64_intdigest(term)
+    return value - (1 << 64) if value >> 63 else value
+
+
+def plain_terms(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, int, int]]:
+    """Hash, start and end of each term of three or more characters outside all spans."""
     starts, ends = [], []  # of the spans, merged where they overlap
     for start, end in sorted((start, end) for _, start, end in spans):
         if ends and start < ends[-1]:
@@ -76,18 +90,16 @@ def plain_terms(text: str, spans: list[tuple[str, int, int]]) -> dict[str, list[
         else:
             starts.append(start)
             ends.append(end)
-    terms: dict[str, list[tuple[int, int]]] = {}
-    for found in _TERM.finditer(text.translate(_PARTED)):
+    terms = []
+    for found in _TERM.finditer(text):
         a, b = found.span()
-        if b - a > 2:
-            after = bisect_right(ends, a)
-            if after == len(ends) or b <= starts[after]:
-                terms.setdefault(text[a:b].lower(), []).append((a, b))
+        after = bisect_right(ends, a)
+        if after == len(ends) or b <= starts[after]:
+            terms.append((_term_hash(found[0].encode().translate(_TERM_BYTES)), a, b))
     return terms
 
 
-_PARTED = str.maketrans(_PARTING, " " * len(_PARTING))
-_TERMS = "array<struct<term:string,at:array<struct<start:int,end:int>>>>"
+_TERMS = "array<struct<term:long,start:int,end:int>>"
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -105,22 +117,17 @@ def entities(docs: DataFrame) -> DataFrame:
                 spans.append([dict(zip(("kind", "start", "end"), span)) for span in found])
                 names = dict.fromkeys(f"{kind}:{text[start:end]}" for kind, start, end in found)
                 held.append([hashlib.blake2b(name.encode(), digest_size=16).digest() for name in names])
-                terms.append(
-                    [
-                        {"term": term, "at": [{"start": start, "end": end} for start, end in at]}
-                        for term, at in (plain_terms(text, found) if found else {}).items()
-                    ]
-                )
+                terms.append([dict(zip(("term", "start", "end"), term)) for term in (plain_terms(text, found) if found else ())])
                 rows.append(hashlib.blake2b(f"{doc_id}:{text if found else ''}".encode(), digest_size=16).digest())
-            span = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
-            at = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+            span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
+            term = pa.struct({"term": pa.int64(), "start": pa.int32(), "end": pa.int32()})
             yield pa.RecordBatch.from_arrays(
                 [
                     block.column("doc_id"),
                     pa.array(rows, pa.binary()),
-                    pa.array(spans, span),
+                    pa.array(spans, pa.list_(span)),
                     pa.array(held, pa.list_(pa.binary())),
-                    pa.array(terms, pa.list_(pa.struct({"term": pa.string(), "at": at}))),
+                    pa.array(terms, pa.list_(term)),
                 ],
                 names=["doc_id", "row", "spans", "entities", "terms"],
             )
@@ -130,36 +137,75 @@ def entities(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), find, schema)
 
 
-def disclosing_terms(docs: DataFrame, found: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
-    """Terms that give away an entity of their row: ``row``, ``term`` and its places ``at``.
+def term_documents(docs: DataFrame) -> DataFrame:
+    """In how many documents each term occurs: ``term``, its hash, and ``n_term``."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents: Counter = Counter()
 
-    With p the share of documents that hold something, a term discloses
-    log(p(entity given term) / p(entity)) of the entity's -log p(entity). Terms at
-    or over the ``disclosure`` share are returned. So that few documents do not
-    count as certainty, p(entity given term) is estimated with one more document
-    that has the term, and the entity as often as any document has it.
+        def counted() -> pa.RecordBatch:
+            terms = [term for term in documents if len(term) > 2]
+            hashes = np.fromiter(map(_term_hash, terms), np.int64, len(terms))
+            numbers = np.fromiter(map(documents.get, terms), np.int64, len(terms))
+            return pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(numbers)], names=["term", "n"])
+
+        for block in text_blocks(batches, "text"):
+            for text in block.column("text").cast(pa.binary()).to_pylist():
+                text = (text or b"").translate(_TERM_BYTES)
+                terms, start = set(), 0
+                while start < len(text):
+                    stop = text.find(b" ", start + _PART)
+                    stop = len(text) if stop < 0 else stop
+                    terms.update(text[start:stop].split())
+                    start = stop
+                documents.update(terms)
+            if len(documents) > _HELD_TERMS:
+                yield counted()
+                documents.clear()
+        yield counted()
+
+    return map_batches(docs.select("text"), count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
+
+
+def disclosing_terms(docs: DataFrame, found: DataFrame, left_bits: float = LEFT_BITS) -> DataFrame:
+    """Terms that give away an entity of their row: ``row`` and ``telling``, their hashes.
+
+    Who knows a term still lacks -log2 p(entity given term) bits of the entity. A
+    term that leaves at most ``left_bits`` discloses it, if it tells one bit at
+    least. So that few documents do not count as certainty, the probability is
+    the lower end of its 95 % confidence interval (Wilson's): 0.21 for a term and
+    an entity that only one document has, 0.09 if another document has the term.
+
+    Only hashes are shuffled. Terms in too many documents to tell anything leave
+    before they are counted together with the entities.
     """
     mentions = found.select("row", F.explode("entities").alias("entity"))
     # Entities of the same documents have the same terms and are counted as one.
     place = [F.sum(F.xxhash64(F.lit(seed), "row").cast("decimal(20,0)")) for seed in (1, 2)]
     places = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"), F.xxhash64(*place).alias("place"))
     held = staged(mentions.join(places, "entity").select("row", "place", "n_entity").distinct(), "entity-places")
-    pairs = found.select("row", "terms").join(held, "row").select("row", "place", "n_entity", F.inline("terms"))
-    both = pairs.groupBy("place", "n_entity", "term").agg(F.count("*").alias("n_both"))
-    words = F.array_distinct(F.split(F.lower(F.translate("text", _PARTING, " " * len(_PARTING))), " ", -1))
-    with_term = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    total = F.lit(float(docs.count()))
-    given_term = (F.col("n_both") + F.col("n_entity") / total) / (F.col("n_term") + 1)
+    sure = 2.0**-left_bits
+    own_terms = F.array_distinct(F.transform("terms", lambda term: term["term"]))
+    rows = found.where(F.size("entities") > 0).select("row", own_terms.alias("terms"))
+    both = (
+        rows.join(held, "row")
+        .select("place", "n_entity", F.explode("terms").alias("term"))
+        .groupBy("place", "n_entity", "term")
+        .agg(F.count("*").alias("n_both"))
+    )
+    share, spread = F.col("n_both") / F.col("n_term"), CONFIDENCE**2 / F.col("n_term")
+    middle = share + spread / 2
+    given_term = (middle - F.sqrt(spread * (share * (1 - share) + spread / 4))) / (1 + spread)
     telling = (
-        both.join(with_term, "term")
-        .where(F.log(given_term * total / F.col("n_entity")) >= disclosure * F.log(total / F.col("n_entity")))
-        .where(F.col("n_entity") < total)
+        both.join(term_documents(docs).where(F.col("n_term") > 0), "term")
+        .where(F.col("n_both") >= sure * F.col("n_term"))
+        .where((given_term >= sure) & (given_term * found.count() >= 2 * F.col("n_entity")))
         .select("place", "term")
     )
-    return pairs.join(telling, ["place", "term"]).select("row", "term", "at")
+    return held.join(telling, "place").groupBy("row").agg(F.collect_set("term").alias("telling"))
 
 
-def personal_spans(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
+def personal_spans(docs: DataFrame, left_bits: float = LEFT_BITS) -> DataFrame:
     """Spans of personal data in ``docs`` (``doc_id``, ``text``), whole texts.
 
     Returns one row per document: ``doc_id``, ``spans`` of the four kinds of
@@ -171,12 +217,11 @@ def personal_spans(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame
     """
     docs = docs.select("doc_id", "text")
     found = staged(entities(docs), "entities")
-    marked = disclosing_terms(docs, found, disclosure).groupBy("row").agg(F.flatten(F.collect_set("at")).alias("at"))
-    terms = F.sort_array(F.transform("at", lambda s: F.struct(F.lit("term").alias("kind"), s["start"], s["end"])))
-    with_spans = found.where(F.size("spans") > 0).select("doc_id", "row", "spans").join(marked, "row", "left")
-    with_spans = with_spans.withColumn("terms", terms)
     none = F.array().cast(_SPANS)
-    return with_spans.select("doc_id", "spans", F.coalesce("terms", none).alias("terms")).union(
+    told = F.filter("terms", lambda term: F.array_contains("telling", term["term"]))
+    terms = F.transform(told, lambda term: F.struct(F.lit("term").alias("kind"), term["start"], term["end"]))
+    with_spans = found.where(F.size("spans") > 0).join(disclosing_terms(docs, found, left_bits), "row", "left")
+    return with_spans.select("doc_id", "spans", F.coalesce(terms, none).alias("terms")).union(
         found.where(F.size("spans") == 0).select("doc_id", "spans", none)
     )
 

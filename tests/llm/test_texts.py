@@ -105,6 +105,55 @@ def test_terms_anywhere_in_the_only_document_of_an_entity(spark):
     assert not any(found[i].terms for i in range(2, 60))
 
 
+def plain_disclosures(texts, left_bits=2.3):
+    """Places of disclosing terms per text, by counting over all pairs."""
+    parts = r"""[^\x20\x09-\x0D.,;:!?()\[\]"'|]+"""
+    spans = [personal_data.entity_spans(text or "") for text in texts]
+    held = [{(kind, text[a:b]) for kind, a, b in found} for text, found in zip(texts, spans)]
+    terms = [{term.lower() for term in re.findall(parts, text or "")} for text in texts]
+    places = []
+    for text, found, entities in zip(texts, spans, held):
+        telling = []
+        for place in re.finditer(parts, text or ""):
+            a, b = place.span()
+            if b - a < 3 or any(a < end and start < b for _, start, end in found):
+                continue
+            n = sum(place[0].lower() in t for t in terms)
+            for entity in entities:
+                n_entity = sum(entity in h for h in held)
+                share = sum(entity in h and place[0].lower() in t for h, t in zip(held, terms)) / n
+                z = 1.96
+                low = (share + z * z / 2 / n - z * (share * (1 - share) / n + z * z / 4 / n / n) ** 0.5) / (1 + z * z / n)
+                if low >= 2**-left_bits and low * len(texts) >= 2 * n_entity:
+                    telling.append((a, b))
+                    break
+        places.append(telling)
+    return places
+
+
+def test_disclosing_terms_equal_a_plain_count(spark):
+    rng = random.Random(9)
+    entities = [f"+1 (234) 567-89{i:02}" for i in range(12)] + ["a@b.example", "c@d.example", "10.0.0.1"]
+    texts = [None, "", " ", "Only10.0.0.2here", "word " * 5_000 + "10.0.0.3"]
+    for _ in range(150):
+        words = [f"Name{int(rng.paretovariate(0.4)) % 3000}" for _ in range(rng.randrange(30))]
+        words += rng.sample(entities, rng.choice([0, 0, 1, 2]))
+        rng.shuffle(words)
+        texts += [rng.choice([" ", ", ", "\n"]).join(words)] * rng.choice([1, 1, 1, 3])
+    rows = [(None if i % 9 == 0 else i // 2, text, "clash", 1) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, term string, row int")
+    got = personal_data.personal_spans(docs).collect()
+    want = zip(rows, plain_disclosures(texts))
+    assert sorted((row.doc_id or -1, [(t.start, t.end) for t in row.terms]) for row in got) == sorted(
+        (row[0] or -1, places) for row, places in want
+    )
+    assert sum(len(row.terms) > 0 for row in got) > 30
+
+
+def test_personal_data_of_no_documents(spark):
+    assert personal_data.personal_spans(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
 def test_edited_benchmark_items_are_found(spark):
     rng = random.Random(5)
     items = ["".join(rng.choice("abcdefg hij") for _ in range(rng.randrange(60, 400))) for _ in range(40)] + ["too short", None]
