@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.functions.schemas import BRONZE_SCHEMA
-from crease.operators import match_reports
+from crease.operators import innings_sequences, match_reports, player_records
 from crease.sources import codec, documents, scratch, sinks, tables, transport
 from crease.streaming.ingest import ingest_bronze
 
@@ -49,6 +49,46 @@ def player_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_reports.player_registry(tables.match_docs(spark, tables_dir, match_reports.REGISTRY_FIELDS))
 
 
+def scoring_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stretch in which each innings most outran its own average."""
+    return innings_sequences.scoring_bursts(tables.match_docs(spark, tables_dir, innings_sequences.BURST_FIELDS))
+
+
+def wicket_lead_ups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of deliveries after which wickets fall more often than usual."""
+    return innings_sequences.wicket_lead_ups(tables.match_docs(spark, tables_dir, innings_sequences.LEAD_UP_FIELDS))
+
+
+def expected_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a first innings can still expect, by overs bowled and wickets lost."""
+    return innings_sequences.expected_scores(tables.match_docs(spark, tables_dir, innings_sequences.POSITION_FIELDS))
+
+
+def player_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs each player was worth beyond what innings usually bring from the same
+    position. The table of usual runs is written first and kept."""
+    work = scratch.work_dir(spark, "player-impact")
+    positions = innings_sequences.delivery_positions(tables.match_docs(spark, tables_dir, innings_sequences.IMPACT_FIELDS))
+    usual = innings_sequences.usual_runs(positions)
+    usual.write.parquet(f"{work}/usual-runs")
+    return innings_sequences.player_impact(positions, spark.read.schema(usual.schema).parquet(f"{work}/usual-runs"))
+
+
+def batting_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full batting card of every innings of the documents."""
+    return player_records.batting_cards(tables.match_docs(spark, tables_dir, player_records.CARD_FIELDS))
+
+
+def fielding_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catches, stumpings and run-outs of every fielder."""
+    return player_records.fielding_records(tables.match_docs(spark, tables_dir, player_records.FIELDING_FIELDS))
+
+
+def batting_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each batter's last five innings against all earlier ones."""
+    return player_records.batting_form(tables.match_docs(spark, tables_dir, player_records.FORM_FIELDS))
+
+
 def document_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents lacking fields the delivery flatten depends on."""
     return documents.document_problems(

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from crease.functions.schemas import BRONZE_SCHEMA, RECORD_SCHEMA
 from crease.functions.formulas import is_outlier, runs_per_over
-from crease.operators import outliers, scoring
+from crease.operators import history, outliers, scoring
 from crease.operators.match_reports import FULL_INNINGS_BALLS
 from crease.plans.deliveries import leading_batters
 from crease.plans.refresh import row_counts
@@ -194,3 +194,15 @@ def live_chase_tracker(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Target, runs needed, balls left and required rate of every chase, worked out
     from the running innings totals when read."""
     return chases(_running(spark, tables_dir, live.chase_progress, live.TEAM_KEYS))
+
+
+def live_play_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each match was in play and how long every break lasted. Sessions are
+    joined when read, so a late record may still close a break."""
+    return live.play_sessions(_running(spark, tables_dir, live.play_spans, live.SPAN_KEYS))
+
+
+def live_batter_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every batter's running total in the match beside the record they brought into it."""
+    batters = _running(spark, tables_dir, live.batter_arrivals, live.ARRIVAL_KEYS)
+    return history.batter_history(batters, tables.ball_events(spark, tables_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.functions.formulas import DEATH_OVERS, match_phase
-from crease.operators import estimates, progression, ranking, scoring
+from crease.operators import estimates, multivariate, progression, ranking, ratings, scoring
 from crease.plans.deliveries import batting_stats
 from crease.sources import tables
 
@@ -133,3 +133,13 @@ def distinct_players_estimate(spark: SparkSession, tables_dir: str) -> DataFrame
 def strike_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles and upper percentiles of per-match strike rates."""
     return estimates.quantiles(batting_stats(spark, tables_dir), "strike_rate")
+
+
+def opponent_adjusted_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs per 100 balls of batters and bowlers against an average opponent."""
+    return ratings.opponent_adjusted_ratings(_events(spark, tables_dir))
+
+
+def unusual_bowling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each bowler's match was over several measures at once."""
+    return multivariate.with_distance(multivariate.bowling_measures(_events(spark, tables_dir)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -45,3 +45,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     a returned DataFrame keeps reading the files it was built from.
     """
     return f"{shared_root(spark)}/crease/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a folder of its own and read it back.
+
+    Later steps start from files that every executor can read, so a lost
+    executor costs only its running tasks, and nothing upstream runs twice.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
