@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from crease.functions.formulas import Z_THRESHOLD, is_outlier
 from crease.operators import expectation, outliers, scoring
-from crease.plans.deliveries import batting_stats, bowling_stats, silver
+from crease.plans.deliveries import MIN_BALLS_FACED, batting_stats, bowling_stats, silver
 from crease.sources import tables
 
+MEDIAN_THRESHOLD = 3.5  # the usual cut for scores by median absolute deviation
+
 
 def rate_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, sample deviation and row count of per-match strike rates and of
@@ -74,3 +76,13 @@ def contextual_batting_alerts(spark: SparkSession, tables_dir: str) -> DataFrame
     """Batting performances against what their deliveries in each phase usually
     bring, far ones flagged."""
     return expectation.contextual_alerts(tables.ball_events(spark, tables_dir))
+
+
+def median_batting_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-match strike rates of at least ten balls, far from the median in median
+    absolute deviations; extreme innings do not hide one another."""
+    batters = batting_stats(spark, tables_dir).where(F.col("balls_faced") >= MIN_BALLS_FACED)
+    scored = outliers.score_by_median(batters, "strike_rate", "median_z_score")
+    return scored.where(is_outlier("median_z_score", MEDIAN_THRESHOLD)).select(
+        "player_name", "match_id", "strike_rate", "median_z_score"
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.functions.schemas import BRONZE_SCHEMA
-from crease.operators import innings_sequences, match_reports, player_records
+from crease.operators import chases, identities, innings_sequences, match_reports, player_records
 from crease.sources import codec, documents, scratch, sinks, tables, transport
 from crease.streaming.ingest import ingest_bronze
 
@@ -89,6 +89,22 @@ def batting_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     return player_records.batting_form(tables.match_docs(spark, tables_dir, player_records.FORM_FIELDS))
 
 
+def chase_win_chances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chasing side's chance after every over, learnt from all finished chases."""
+    states = scratch.staged(chases.chase_states(tables.match_docs(spark, tables_dir, chases.CHASE_FIELDS)), "chase-states")
+    return chases.with_win_chance(states)
+
+
+def player_identity_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered identifiers of the players in landed events. Writes the deliveries
+    with their players' identifiers, those with an uncertain player apart."""
+    path = f"{scratch.work_dir(spark, 'player-identities')}/deliveries"
+    offers = identities.offered_identifiers(tables.match_docs(spark, tables_dir, identities.OFFER_FIELDS))
+    found = identities.linked_deliveries(tables.ball_events(spark, tables_dir), offers)
+    found.write.partitionBy("linked").parquet(path)
+    return identities.identity_links(sinks.read_table(spark, path, found.schema))
+
+
 def document_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents lacking fields the delivery flatten depends on."""
     return documents.document_problems(

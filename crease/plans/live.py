@@ -206,3 +206,15 @@ def live_batter_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every batter's running total in the match beside the record they brought into it."""
     batters = _running(spark, tables_dir, live.batter_arrivals, live.ARRIVAL_KEYS)
     return history.batter_history(batters, tables.ball_events(spark, tables_dir))
+
+
+def live_unique_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries per match of the feed once re-sent records are filtered out on arrival.
+
+    Only first sendings are landed, so everything downstream may count rows.
+    """
+    work = scratch.work_dir(spark, "unique-deliveries")
+    events = ingest.bronze_events(ingest.first_sendings(feed_stream(spark, tables_dir)))
+    live.drain([ingest.start_bronze(events, f"{work}/bronze", f"{work}/checkpoint", DRAIN, partition_by=(), spread=0)])
+    landed = sinks.read_table(spark, f"{work}/bronze", BRONZE_SCHEMA)
+    return landed.groupBy("match_id").agg(F.count("*").alias("deliveries"))

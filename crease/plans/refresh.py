@@ -33,7 +33,7 @@ from crease.functions.schemas import (
     SILVER_SCHEMA,
 )
 from crease.functions.formulas import strike_rate
-from crease.operators import conform, outliers, scoring
+from crease.operators import conform, copies, outliers, scoring
 from crease.plans.deliveries import leading_batters, leading_bowlers
 from crease.sources import codec, scratch, sinks, tables
 from crease.sources.sinks import read_json_lines, read_table, write_json_lines, write_table
@@ -144,6 +144,23 @@ def refresh(
     }
 
 
+def refresh_counted_once(events: DataFrame, out: str) -> DataFrame:
+    """Rebuild silver and gold with every delivery counted once; returns how far
+    copies had inflated each innings.
+
+    ``out/deliveries`` keeps each delivery with the number of times it was sent,
+    ``out/set_aside`` the other rows with their reason. Silver is partitioned by
+    team only. All folders are replaced, so a rerun leaves them the same.
+    """
+    spark = events.sparkSession
+    sent = copies.sent_deliveries(events)
+    write_table(sent, f"{out}/deliveries")
+    sent = read_table(spark, f"{out}/deliveries", sent.schema)
+    write_table(copies.set_aside(events, sent), f"{out}/set_aside")
+    write_gold(write_silver(sent, f"{out}/silver", ("batting_team",)), f"{out}/gold")
+    return copies.innings_inflation(sent)
+
+
 # --- jobs over a table folder ---------------------------------------------
 
 
@@ -153,6 +170,11 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return row_counts(spark, refresh(tables.ball_events(spark, tables_dir), out))
 
 
+def counted_once_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the layers without copies and report how far these inflated each innings."""
+    return refresh_counted_once(tables.ball_events(spark, tables_dir), scratch.work_dir(spark, "counted-once"))
+
+
 def silver_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the silver table in full; returns it as read back."""
     out = scratch.work_dir(spark, "silver")

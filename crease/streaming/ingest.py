@@ -26,6 +26,9 @@ WRITERS_PER_FOLDER = 8
 BRONZE_TRIGGER = {"processingTime": "5 seconds"}
 DRAIN = {"availableNow": True}
 
+# How long a payload is remembered to recognise it when it is sent again.
+RESEND_DELAY = "2 days"
+
 
 def bronze_events(records: DataFrame) -> DataFrame:
     """Decoded, flagged events of a record stream (or batch): one row per
@@ -77,3 +80,19 @@ def ingest_bronze(records: DataFrame, table: str, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def first_sendings(records: DataFrame, delay: str = RESEND_DELAY) -> DataFrame:
+    """The record stream without records whose payload was sent before.
+
+    Each payload's digest is kept as state until the stream has moved ``delay``
+    past its record time, so state stays in proportion to that span. A record that
+    arrives later than that is taken for an old one sent again and left out.
+    """
+    digest = F.sha2("value", 256)
+    return (
+        records.withColumn("_payload", digest)
+        .withWatermark("timestamp", delay)
+        .dropDuplicatesWithinWatermark(["_payload"])
+        .drop("_payload")
+    )
