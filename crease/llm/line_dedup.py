@@ -75,9 +75,10 @@ def repeated_lines_removed(docs: DataFrame, size: int = WINDOW_LINES) -> DataFra
     lines = F.split("text", "\n", -1)
     doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     windows = staged(
-        docs.select(doc.alias("doc"), F.explode(_windows(lines, size)).alias("w")).select(
-            "doc", "w.line", "w.size", "w.h1", "w.h2"
-        ),
+        # The text is hashed before its windows become rows, not for each of them.
+        docs.select(doc.alias("doc"), _windows(lines, size).alias("windows"))
+        .select("doc", F.explode("windows").alias("w"))
+        .select("doc", "w.line", "w.size", "w.h1", "w.h2"),
         "line-windows",
     )
     first = (
@@ -109,12 +110,20 @@ def repeated_lines_removed(docs: DataFrame, size: int = WINDOW_LINES) -> DataFra
     )
     marked = docs.select("doc_id", "text", doc.alias("doc")).join(covered, "doc", "left")
 
-    def stays(_: Column, at: Column) -> Column:
-        return ~F.exists("runs", lambda run: (at + 1).between(run["first"], run["last"]))
+    # Marks for all lines, laid out run by run, so that lines and runs are walked once.
+    last_before = F.slice(F.concat(F.array(F.lit(0)), F.col("runs")["last"]), 1, F.size("runs"))
 
+    def marks(run: Column, before: Column) -> Column:
+        return F.concat(
+            F.array_repeat(F.lit(True), run["first"] - before - 1), F.array_repeat(F.lit(False), run["last"] - run["first"] + 1)
+        )
+
+    rest = F.size(lines) - F.element_at("runs", -1)["last"]
+    stays = F.concat(F.flatten(F.zip_with("runs", last_before, marks)), F.array_repeat(F.lit(True), rest))
+    kept = F.filter(F.zip_with(lines, stays, lambda line, stay: F.when(stay, line)), lambda line: line.isNotNull())
     return marked.select(
         "doc_id",
-        F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(F.filter(lines, stays), "\n")).alias("text"),
+        F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.greatest(F.size(lines), F.lit(0)).alias("lines"),
         F.coalesce("runs", F.array().cast("array<struct<first:int,last:int>>")).alias("removed"),
     )

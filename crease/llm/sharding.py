@@ -20,6 +20,7 @@ from crease.llm.corpus import read, staged
 
 SHARDS = 24
 PARCELS_PER_SHARD = 256
+PIECES_PER_SHARD = 64  # of a group too large for one shard
 ROW_BYTES = 8
 
 
@@ -122,7 +123,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     A document's ``size`` is its text's UTF-8 bytes, NULL none, plus 8. Equal
     texts share a shard unless together they exceed its even share; only such a
     group, say a text that makes up a third of all rows, is dealt out in pieces
-    of about a quarter of a shard. Returns one row per document: ``doc_id``,
+    of a small part of a shard. Returns one row per document: ``doc_id``,
     ``size``, ``text_crc32``, ``shard`` and ``slot``, the row's place in its
     shard without gaps from 0. Repeated rows and NULL ids are rows like others;
     other columns are ignored.
@@ -134,6 +135,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
             (F.length(text) + ROW_BYTES).cast("long").alias("size"),
             F.crc32(text).alias("text_crc32"),
             F.unhex(F.sha2(text, 256)).alias("same"),
+            F.monotonically_increasing_id().alias("row"),  # ids may be missing or repeated
         ),
         "sizes",
     )
@@ -146,12 +148,12 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         rows.groupBy("same")
         .agg(F.sum("size").alias("bytes"))
         .where(F.col("bytes") > limit)
-        .select("same", F.when(F.col("bytes") > share, F.ceil(F.col("bytes") * 4 / share)).otherwise(1).alias("pieces"))
+        .select("same", F.when(F.col("bytes") > share, F.ceil(F.col("bytes") * PIECES_PER_SHARD / share)).otherwise(1).alias("pieces"))
     )
     # Parcels grow from next to nothing to twice the mean: small ones fill gaps.
     place = (F.xxhash64("same").bitwiseAND((1 << 52) - 1) / F.lit(float(1 << 52))).cast("double")
     parcel = F.floor(F.sqrt(place) * parcels)
-    piece = F.pmod(F.xxhash64("doc_id", "text_crc32"), F.col("pieces"))
+    piece = F.pmod("row", F.col("pieces"))  # in turn, so pieces are of one size
     held_together = F.struct(
         F.when(F.col("pieces").isNull(), parcel).alias("parcel"),
         F.when(F.col("pieces").isNotNull(), F.col("same")).alias("same"),
@@ -164,7 +166,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         [(item["item"], shard) for item, shard in zip(items, packed)], "item long, shard int"
     )
     # Slots: count rows per shard and bucket, then number within each bucket.
-    bucket = F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(max(1, count // 50_000))).alias("bucket")
+    bucket = F.pmod(F.xxhash64("row"), F.lit(max(1, count // 50_000))).alias("bucket")
     kept = staged(dealt.join(F.broadcast(where), "item").select("doc_id", "size", "text_crc32", "shard", bucket), "shards")
     earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     firsts = (

@@ -41,6 +41,9 @@ class ColumnTokenizer:
     visible character follows, after a line break between visible characters,
     and between a letter and an ASCII sign. Cutting there first leaves the ids unchanged and turns a block
     of prose into few distinct words. Tokenizers of another kind get whole texts.
+
+    A text that spells out a special token gets that token's id, as from the
+    tokenizer itself, so such a spelling is never cut, nor the space before it.
     """
 
     KEPT_WORDS = 500_000
@@ -50,7 +53,6 @@ class ColumnTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         kind = json.loads(self._tokenizer.to_str())
         split = kind["pre_tokenizer"] or {}
         self._by_word = (
@@ -59,6 +61,7 @@ class ColumnTokenizer:
             and split.get("use_regex", True)
             and not split["add_prefix_space"]
         )
+        self._special = [token["content"].encode() for token in kind["added_tokens"]]
         self._model = self._tokenizer.model
         self._names = _byte_names()
         self._known: dict[bytes, bytes] = {}  # int32 ids of the words met so far
@@ -77,6 +80,8 @@ class ColumnTokenizer:
             line = (data[1:-1] == _NEWLINE) & _SOLID[data[2:]]
             edge[2:-1] |= line & (_LETTER | _MARK)[data[:-2]]
             edge[1:-1] |= _LETTER[before] & _MARK[after]
+            self._join_special(data, edge)
+            edge[ends] = True
         edges = np.flatnonzero(edge)
         words = pa.Array.from_buffers(
             pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)]
@@ -91,6 +96,15 @@ class ColumnTokenizer:
         take += np.repeat(starts[which] - at[:-1], lengths)
         return ids[take], at[np.searchsorted(edges, ends)]
 
+    def _join_special(self, data: np.ndarray, edge: np.ndarray) -> None:
+        whole = data.tobytes()
+        for token in self._special:
+            at = whole.find(token)
+            while at >= 0:
+                edge[max(at - 1, 0)] = False
+                edge[at + 1 : at + len(token)] = False
+                at = whole.find(token, at + 1)
+
     def _learn(self, word: bytes) -> bytes:
         text = word.decode()
         if self._by_word and text.removeprefix(" ").isalpha():  # one word for certain

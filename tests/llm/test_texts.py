@@ -50,6 +50,19 @@ def test_long_lines_and_short_texts_are_passages(spark):
     assert found == {**dict(rows), 2: "start\nmiddle\nlast", 6: "", 8: ""}
 
 
+def test_very_many_removed_runs(spark):
+    lines = [f"line {i}" for i in range(300_000)]
+    copy = [line if i % 4 else f"new {i}" for i, line in enumerate(lines)]  # 75,000 runs of three lines
+    rows = [(1, "\n".join(lines)), (2, "\n".join(copy))]
+    found = {row.doc_id: row for row in repeated_lines_removed(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1].text == rows[0][1] and len(found[2].removed) == 75_000
+    assert found[2].text == "\n".join(copy[::4])
+
+
+def test_no_lines(spark):
+    assert repeated_lines_removed(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
 def test_passages_repeated_by_rows_without_an_id(spark):
     rows = [(1, "a\nb\nc\nx"), (None, "q\na\nb\nc"), (None, "own\na\nb\nc")]
     found = repeated_lines_removed(spark.createDataFrame(rows, "doc_id long, text string")).collect()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from crease.llm.token_files import document_token_counts
 from crease.llm.tokens import column_tokenizer
 
 TEXTS = [None, "", " ", "a  b\n\n c\n", "it's 12 3", "日本 語　x", "a  b", "x \x85 y", "\n" * 500, "<|endoftext|> b", "word " * 3000]
+TEXTS += ["a <|endoftext|> b", "a  <|endoftext|>\n\nb", "x<|endoftext|>y", "<|endof", "text|>", "1<|endoftext|><|endoftext|>2\n"]
 
 
 @pytest.fixture(scope="module")
@@ -24,15 +26,19 @@ def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+@lru_cache
+def plain_tokenizer(path):
+    return Tokenizer.from_file(path)
+
+
 def plain_ids(path, text):
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return plain_tokenizer(path).encode(text or "", add_special_tokens=False).ids
 
 
 def test_column_tokenizer_equals_whole_texts(tokenizer_path):
     rng = random.Random(2)
     texts = TEXTS + ["".join(rng.choice("aé 'st1.\n\t ") for _ in range(60)) for _ in range(300)]
+    texts += ["".join(rng.choice(["a", " ", "\n", "1", ".", "é", "<|endoftext|>"]) for _ in range(12)) for _ in range(300)]
     ids, ends = column_tokenizer(tokenizer_path).encode(pa.array(texts))
     got = [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])]
     assert got == [plain_ids(tokenizer_path, text) for text in texts]
@@ -106,3 +112,16 @@ def test_document_token_counts(spark, tmp_path, block_bytes):
             want.append((name, number, begin, size - begin, False))
     found = document_token_counts(spark, str(tmp_path), 3, "<u4", block_bytes).collect()
     assert sorted((row.file[-1], *row[1:]) for row in found) == want
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_copies_without_ids_of_their_own_are_dealt_evenly(spark, doc_id):
+    rows = [(doc_id, "the same text again and again")] * 6000 + [(i, f"text {i}") for i in range(500)]
+    dealt = shard_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    sizes, slots = defaultdict(int), defaultdict(list)
+    for row in dealt:
+        sizes[row.shard] += row.size
+        slots[row.shard].append(row.slot)
+    assert len(dealt) == len(rows) and len(sizes) == 24
+    assert max(sizes.values()) < 1.1 * min(sizes.values())
+    assert all(sorted(places) == list(range(len(places))) for places in slots.values())
