@@ -13,19 +13,20 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.llm.corpus import flat_bytes, map_batches, read, staged, text_blocks
 
 LANGUAGES = ("de", "en", "es", "fr")
-TRAINING_ROWS = 1200
+TRAINING_ROWS = 300
 SURE = 0.5
 
 # Neighbouring trigrams repeat each other's evidence; a third of their sum is
 # closer to what independent ones would say.
 _TEXT_WEIGHT = 1 / 3
 _PRIOR_ROWS = 10.0
+_COMMON_TRIGRAMS = 1000.0  # that a language's model starts from
 _BUCKET_BITS = 16
 
 _FOLDED = np.full(256, 0x20, np.uint8)  # everything but letters parts words
@@ -42,18 +43,42 @@ def trigram_buckets(data: np.ndarray) -> np.ndarray:
     return np.where(code == 0x202020, np.uint32(0), np.maximum(bucket, np.uint32(1)))
 
 
-def trigram_model(sample: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
-    """Log-probabilities of trigram buckets, one row per language, learned from
-    ``sample`` (``declared``, ``text``), which must fit on the driver."""
-    counts = np.full((len(languages), 1 << _BUCKET_BITS), 0.1)
-    for row in sample.collect():
-        data = np.frombuffer((row["text"] or "").encode(), np.uint8)
-        if len(data) > 2:
-            counts[languages.index(row["declared"])] += np.bincount(
-                trigram_buckets(data), minlength=1 << _BUCKET_BITS
-            )
-    counts[:, 0] = 0
-    model = np.log(np.maximum(counts, 1e-9) / counts.sum(axis=1, keepdims=True))
+def trigram_counts(sample: DataFrame) -> dict[str, np.ndarray]:
+    """How often each trigram bucket occurs in the texts of ``sample`` by ``declared``
+    language. Texts are counted where they lie; at most a row per language and
+    bucket comes to the driver."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, "text"):
+            data, ends = flat_bytes(block.column("text"))
+            names = block.column("declared").to_pylist()
+            for name in sorted(set(names)):
+                total = np.zeros(1 << _BUCKET_BITS, np.int64)
+                for row in (i for i, other in enumerate(names) if other == name and ends[i + 1] - ends[i] > 2):
+                    total += np.bincount(trigram_buckets(data[ends[row] : ends[row + 1]]), minlength=len(total))
+                seen = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name] * len(seen), pa.string()), pa.array(seen.astype(np.int32)), pa.array(total[seen])],
+                    names=["declared", "bucket", "n"],
+                )
+
+    rows = map_batches(sample, count, "declared string, bucket int, n long").where("bucket > 0")
+    counts: dict[str, np.ndarray] = {}
+    for name, bucket, n in rows.groupBy("declared", "bucket").agg(F.sum("n")).collect():
+        counts.setdefault(name, np.zeros(1 << _BUCKET_BITS))[bucket] = n
+    return counts
+
+
+def trigram_model(counts: list[np.ndarray]) -> np.ndarray:
+    """Log-probabilities of trigram buckets, a row per language, up to a constant.
+
+    Each language is smoothed towards what all of them have in common, so that a
+    trigram no one has seen speaks for none, however few texts one has.
+    """
+    shares = [row / row.sum() for row in counts]
+    common = (sum(shares) / len(shares) + 1e-3 / len(shares[0])) / (1 + 1e-3)
+    model = np.stack([np.log((row + _COMMON_TRIGRAMS * common) / (row.sum() + _COMMON_TRIGRAMS)) for row in counts])
+    model -= np.log(common)
     model[:, 0] = 0
     return (model - model.mean(axis=0)).astype(np.float32)
 
@@ -107,9 +132,11 @@ def identify_languages(
     ``docs`` has ``doc_id``, ``text``, ``declared`` (the language its markup
     declares), ``host`` and ``suffix`` (the last part of the host's address);
     the last three may be NULL or hold anything, and then say nothing. A text
-    model is fitted on the ``training_rows`` documents with the lowest hash
-    among those that declare one of ``languages``; all counts behind declared
-    languages and host priors are taken over all documents.
+    model is fitted on the ``training_rows`` documents of each language with the
+    lowest hash among those that declare it; all counts behind declared languages
+    and host priors are taken over all documents. One of ``languages`` that no
+    document with letters declares can't be told from the others and is never
+    returned; without any, no document is accepted.
 
     Returns one row per document: ``doc_id``; ``language``; ``confidence``, its
     posterior probability; and ``accepted``, false where the text has no letters
@@ -118,14 +145,23 @@ def identify_languages(
     """
     declared = F.lower(F.substring("declared", 1, 2))
     docs = docs.select("doc_id", "text", F.when(declared.isin(*languages), declared).alias("declared"), "host", "suffix")
+    # Hashes are ranked before texts are read; equal ones all count.
     order = F.xxhash64("doc_id", "declared")
     labelled = docs.where("declared is not null")
-    lowest = labelled.select(order.alias("order")).orderBy("order").limit(training_rows)
-    sample = labelled.where(order <= lowest.agg(F.max("order")).scalar()).limit(training_rows)
-    model = trigram_model(sample.select("declared", "text"), languages)
+    place = F.row_number().over(Window.partitionBy("declared").orderBy("order"))
+    hashes = labelled.select("declared", order.alias("order")).withColumn("place", place).where(F.col("place") <= training_rows)
+    lowest = {row["declared"]: row["last"] for row in hashes.groupBy("declared").agg(F.max("order").alias("last")).collect()}
+    chosen = reduce(Column.__or__, ((F.col("declared") == name) & (order <= last) for name, last in lowest.items()), F.lit(False))
+    counts_of = trigram_counts(labelled.where(chosen).select("declared", "text"))
+    languages = tuple(name for name in languages if name in counts_of)
+    if not languages:
+        none = F.lit(None).cast("string").alias("language")
+        return docs.select("doc_id", none, F.lit(0.0).alias("confidence"), F.lit(False).alias("accepted"))
+    docs = docs.withColumn("declared", F.when(F.col("declared").isin(*languages), F.col("declared")))
+    model = trigram_model([counts_of[name] for name in languages])
     scored = _text_evidence(docs, model)
     text = [F.col("evidence")[i] * _TEXT_WEIGHT for i in range(len(languages))]
-    telling = F.array_min("evidence") < F.array_max("evidence")
+    telling = F.array_min("evidence") < F.array_max("evidence") if len(languages) > 1 else F.col("letters") > 0
     scored = staged(scored.withColumn("seems", F.when(telling, _likeliest(text, languages))), "language-evidence")
 
     def counts(name: str) -> list[Column]:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 
@@ -184,6 +185,33 @@ def test_edited_benchmark_items_are_found(spark):
     assert all(row.edits <= index.budget[row.item_id] for row in found)
 
 
+def test_short_items_and_parts_of_long_ones(spark):
+    rng = random.Random(7)
+    long = " ".join("".join(rng.choices("abcdefghijklm", k=6)) for _ in range(300))
+    items = [(1, "Forty-two apples"), (2, long), (3, long[:500]), (4, " "), (5, None), (6, "é"), (6, "é")]
+    rows = [
+        (1, "He has forty-two\tapples."), (2, "forty-two applesauce"), (3, "x " * 50 + long[700:1350] + " y" * 50),
+        (4, long), (5, long[100:350]), (6, "aé é"), (7, "forty-two"), (8, "apples"), (None, "forty-two apples"), (9, None), (10, ""),
+    ]
+    docs = spark.createDataFrame([(*row, 0) for row in rows], "doc_id long, text string, item_id int").coalesce(1)
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((row.doc_id or 0, row.item_id) for row in found) == [(0, 1), (1, 1), (3, 2), (4, 2), (4, 3), (5, 3), (6, 6), (6, 6)]
+    places = {(row.doc_id, row.item_id): (row.edits, row.start, row.end) for row in found}
+    assert places[4, 2] == (0, 0, len(long)) and places[4, 3] == (0, 0, 500) and places[1, 1] == (0, 7, 23)
+    assert decontamination.benchmark_leaks(docs.limit(0), docs.select("item_id", "text")).collect() == []
+    assert decontamination.benchmark_leaks(docs, docs.limit(0)).collect() == []
+
+
+def test_repetitive_texts_need_little_memory():
+    index = decontamination.gram_index([(i, " " * 300 + "end" * i) for i in range(2)] + [(2, "ab" * 100)], decontamination.EDIT_RATE)
+    data = np.full(1 << 16, 0x20, np.uint8)  # 60 million pairs of equal q-grams
+    tracemalloc.start()
+    found = decontamination.leaks(data, np.array([0, len(data)]), index)
+    assert tracemalloc.get_traced_memory()[1] < 300 << 20
+    tracemalloc.stop()
+    assert found[0, 0][0] == 0 and (0, 2) not in found
+
+
 def edits(a, b):
     """Fewest edits between ``a`` and any stretch of ``b``."""
     row = [0] * (len(b) + 1)
@@ -219,6 +247,30 @@ def test_languages(spark):
     assert not any(found[i].accepted or found[i].language for i in (900, 901, 902))
 
 
+def test_languages_that_nobody_declares_are_never_returned(spark):
+    words = "the then with thing other was where they would have been after".split()
+    rng = random.Random(1)
+    rows = [(i, " ".join(rng.choices(words, k=30)), "en" if i % 2 else None, "host", None) for i in range(60)]
+    rows += [(60, "unseen wxyz qqq kjh zzz", None, None, None), (61, None, "de", None, None)]
+    schema = "doc_id long, text string, declared string, host string, suffix string"
+    found = {row.doc_id: row for row in language.identify_languages(spark.createDataFrame(rows, schema)).collect()}
+    assert {row.language for i, row in found.items() if i < 61} == {"en"} and found[61].language is None
+    unlabelled = spark.createDataFrame([(*row[:2], None, None, None) for row in rows], schema)
+    for docs, n in ((unlabelled, len(rows)), (unlabelled.limit(0), 0)):
+        found = language.identify_languages(docs).collect()
+        assert len(found) == n and not any(row.accepted or row.language for row in found)
+
+
+def test_a_language_with_few_texts_does_not_win_unseen_ones(spark):
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(3000)]
+    rows = [(i, " ".join(rng.choices(words, k=60)), "en" if i % 3 else None, None, None) for i in range(300)]
+    rows += [(1000 + i, "qué niño más pequeño", "es", None, None) for i in range(2)]
+    schema = "doc_id long, text string, declared string, host string, suffix string"
+    found = language.identify_languages(spark.createDataFrame(rows, schema)).collect()
+    assert all(row.language == ("en" if row.doc_id < 1000 else "es") for row in found)
+
+
 PAGE = """<html><head><title>T</title></head><body><header><h1>Site</h1></header><div class="cookie-notice">We use cookies</div>
 <div id="content" class="post-{n}"><h1>Title &amp; more</h1><p>First   para
 with <a href=x>link</a> text.<p>Second<br>para</p><div class="sidebar"><p>side</p></div><ul><li>one<li>two</ul>
