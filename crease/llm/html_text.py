@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from crease.llm.corpus import map_batches, read, staged, text_blocks
 
 _RAW = "script|style|noscript|template|textarea|title|iframe|svg|select|object"
-# Attributes run to the tag's ">", over quoted values with up to 20 "<" in them;
-# an unclosed tag is text and costs no search through the rest of the page.
-_ATTRIBUTES = r"""(?:[^<>"']|"[^"<]*(?:<[^"<]*){0,20}"|'[^'<]*(?:<[^'<]*){0,20}'|["'])*+"""
+# Attributes run to the tag's ">", over quoted values whatever they hold; an
+# unclosed tag is text.
+_ATTRIBUTES = r"""(?:[^<>"']|"[^"]*"|'[^']*'|["'])*+"""
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_RAW})\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
     rf"|<(/?)([a-z][a-z0-9:-]*)({_ATTRIBUTES})>|<[!?/][^<>]*>",
@@ -43,6 +43,13 @@ ASIDE_NAMES = frozenset(
     "notices alert popup modal overlay newsletter subscribe signup login share sharing social comment comments "
     "disqus replies respond pagination pager".split()
 )
+# Words that mark such a part wherever they stand in a name, as in "post-comments",
+# unless the name says what its element has, as in "has-comments".
+ASIDE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo cookie cookies consent newsletter "
+    "related recommended share sharing social sidebar widget comment comments disqus replies breadcrumb breadcrumbs".split()
+)
+_HAVING = frozenset("has have no not with without and".split())
 BLOCKS = CONTAINERS | ASIDE_TAGS | frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr th pre blockquote figure figcaption "
     "address details summary hr fieldset".split()
@@ -65,6 +72,7 @@ class Container(NamedTuple):
     score: float
     first: int  # its blocks lie in page.blocks[first:last]
     last: int
+    own: tuple[int, ...]  # blocks of its own that are not mostly links, outside inner containers
 
 
 def _described(tag: str, attributes: str) -> tuple[str, bool, bool]:
@@ -72,6 +80,10 @@ def _described(tag: str, attributes: str) -> tuple[str, bool, bool]:
     and holds what readers wrote."""
     names = {name.lower(): a or b or c for name, a, b, c in _NAMES.findall(attributes)} if attributes else {}
     whole = {_DIGITS.sub("", name).strip("-_") for name in " ".join(names.values()).lower().split()}
+    for name in list(whole):
+        words = set(re.split("[-_]+", name))
+        if len(words) > 1 and not words & _HAVING:
+            whole |= words & ASIDE_WORDS
     aside = tag not in _PAGE_TAGS and (tag in ASIDE_TAGS or bool(whole & ASIDE_NAMES))
     classes = ".".join(sorted(set(_DIGITS.sub("", names.get("class", "")).lower().split())))
     return f"{tag}.{classes}" if classes else tag, aside, aside and bool(whole & _READERS)
@@ -90,8 +102,9 @@ def parsed(html: str, wrappers: frozenset[int] = frozenset()) -> tuple[list[str]
     linked = 0  # characters of the current block that are link text
     in_link = False
     # An open element: tag, step, aside, first block, score so far, characters
-    # outside links, and its place if it looks like an aside, -1 for readers' text.
-    stack: list[list] = [["", "", False, 0, 0.0, 0, None]]
+    # outside links, its place if it looks like an aside, -1 for readers' text, and
+    # its own blocks.
+    stack: list[list] = [["", "", False, 0, 0.0, 0, None, []]]
     asides: list[tuple[int, int]] = []  # characters and place
     opened: Counter[str] = Counter()
 
@@ -100,12 +113,14 @@ def parsed(html: str, wrappers: frozenset[int] = frozenset()) -> tuple[list[str]
         text = " ".join(unescape("".join(inline)).split())
         inline.clear()
         if text:
+            if 2 * linked < len(text):
+                stack[-1][7].append(len(blocks))
             blocks.append(text)
             stack[-1][4] += max(len(text) - 2 * linked, 0)
         linked = 0
 
     def close() -> None:
-        tag, _, aside, first, score, plain, place = stack[-1]
+        tag, _, aside, first, score, plain, place, own = stack[-1]
         if place != -1:
             stack[-2][5] += plain
             if place is not None:
@@ -114,7 +129,7 @@ def parsed(html: str, wrappers: frozenset[int] = frozenset()) -> tuple[list[str]
             score *= _ARTICLE_BONUS.get(tag, 1.0)
             if tag in CONTAINERS and score:
                 path = "/".join(element[1] for element in stack[max(1, len(stack) - _PATH_STEPS) :])
-                found.append(Container(path, score, first, len(blocks)))
+                found.append(Container(path, score, first, len(blocks), tuple(own)))
             stack[-2][4] += _FROM_CHILD * score
         stack.pop()
         opened[tag] -= 1
@@ -150,7 +165,7 @@ def parsed(html: str, wrappers: frozenset[int] = frozenset()) -> tuple[list[str]
         if token.start() in wrappers:
             aside, place = False, None
         if aside or tag in CONTAINERS:  # other blocks only part the text
-            stack.append([tag, step, aside or stack[-1][2], len(blocks), 0.0, 0, place])
+            stack.append([tag, step, aside or stack[-1][2], len(blocks), 0.0, 0, place, []])
             opened[tag] += 1
     stack[-1][5] += len(html[at:].strip())
     if not stack[-1][2]:
@@ -162,7 +177,7 @@ def parsed(html: str, wrappers: frozenset[int] = frozenset()) -> tuple[list[str]
     if large and not wrappers:
         return parsed(html, large)
     if stack[0][4]:
-        found.append(Container("", stack[0][4] * _FROM_CHILD, 0, len(blocks)))
+        found.append(Container("", stack[0][4] * _FROM_CHILD, 0, len(blocks), tuple(stack[0][7])))
     return blocks, found
 
 
@@ -177,16 +192,26 @@ def votes(html: str) -> dict[str, float]:
 
 
 def article(html: str, path: str | None) -> str:
-    """The text of the page's containers at ``path``, else of its best container."""
+    """The text of the page's containers at ``path``, else of its best container.
+
+    A headline or an introduction often stands beside the text's container, in
+    the one around both. Such text of the outer container's own is added, up to
+    the first that has none; the page itself is not asked.
+    """
     blocks, found = parsed(html)
     chosen = [container for container in found if container.path == path]
     if not chosen:
         chosen = [max(found, key=lambda container: container.score)] if found else []
-    text, done = [], 0
-    for container in sorted(chosen, key=lambda container: (container.first, -container.last)):
-        text += blocks[max(container.first, done) : container.last]
-        done = max(done, container.last)
-    return "\n".join(text)
+    taken = {block for container in chosen for block in range(container.first, container.last)}
+    for container in chosen:
+        step = container.path
+        while "/" in step:
+            step = step.rpartition("/")[0]
+            around = [c for c in found if c.path == step and c.first <= container.first and container.last <= c.last]
+            if not around or not around[0].own or step.rpartition("/")[2].partition(".")[0] in ("html", "body"):
+                break
+            taken.update(around[0].own)
+    return "\n".join(blocks[block] for block in sorted(taken))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:

@@ -300,6 +300,26 @@ def test_wrappers_that_look_like_asides_keep_their_article():
         assert article(page, None) == "The text of the article."
 
 
+def test_parts_beside_the_article_are_known_by_any_word_of_their_names():
+    names = "comments-area comment-list reader-comments post-comments related-stories ad-slot cookie-bar widget-area"
+    for name in names.split():
+        page = f"<body><div class='post'><p>The text of the article.</p><div class='{name}'><p>beside it</p></div></div></body>"
+        assert article(page, None) == "The text of the article."
+    kept = "<div class='post with-comments'><div class='post-header'><h1>Head</h1></div><p>The text.</p></div>"
+    assert article(f"<body>{kept}</body>", None) == "Head\nThe text."
+
+
+def test_headline_and_introduction_outside_the_body():
+    body = "<p>The long text of the article.</p>" * 9
+    page = f"<body><p>site</p><div class='post'><h1>Head</h1><p>Intro</p><div class='body'>{body}</div><p><a>all posts</a></p></div></body>"
+    want = ["Head", "Intro"] + ["The long text of the article."] * 9
+    assert article(page, None).split("\n") == want and article(page, "body/div.post/div.body").split("\n") == want
+
+
+def test_quoted_attributes_may_hold_any_signs():
+    assert article("<div><p title='" + "<b>" * 50 + "'>text</p></div>", None) == "text"
+
+
 def test_malformed_pages_take_linear_time():
     for page in ("<" * 100_000, "<div " * 20_000, "<div>" * 3000 + "x", '<a "' * 20_000, "<a \"'" * 20_000, "<!--" * 50_000):
         article(page, None)
