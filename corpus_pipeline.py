@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.corpus import read, staged
-from crease.llm.decontamination import benchmark_leaks
+from crease.llm.decontamination import SHORTEST, benchmark_leaks
 from crease.llm.exact_dedup import exact_groups
 from crease.llm.language import document_evidence, identify_languages
 from crease.llm.packing import TOKENIZER_FILE, pack_documents
@@ -57,9 +57,13 @@ def no_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark, or much of a long one.
+
+    Items too short to have edits are phrases that any document may use.
+    """
     docs = keyed(docs)
-    leaked = benchmark_leaks(named_by_row(docs), read(spark, tables_dir, "benchmark"))
+    items = read(spark, tables_dir, "benchmark").where(F.octet_length("text") >= SHORTEST)
+    leaked = benchmark_leaks(named_by_row(docs), items)
     return docs.join(leaked.select(f"doc_id.{ROW}"), ROW, "left_anti")
 
 
