@@ -1,11 +1,11 @@
 """Near-duplicate texts by SimHash fingerprints that differ in few bits.
 
-The search indexes fingerprints by the points around them: for every segment of
-a fingerprint, the small Hamming ball within that segment is enumerated while
-the other segments stay, and each point is a key of the table. Two fingerprints
-at most two bits apart always meet at a key, and a key has few members however
-many near copies a text has, because only 65 fingerprints lie within one bit of
-it. Matches fetched from the table are verified on their complete distance.
+Fingerprints are searched by multi-index hashing. Each is cut into segments, and
+a table holds every fingerprint once under each of its segments. Two fingerprints
+that differ in few bits differ in fewer still in one of the segments, so a search
+looks up the small Hamming ball around each segment and verifies the complete
+distance to what it finds. Fingerprints in crowded buckets, such as those of a
+text with very many near copies, are searched by both segments at once.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,10 @@ from crease.llm.corpus import map_batches, read, staged, text_blocks
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
-SEGMENTS = 4
+SEGMENTS = 2
+CROWDED = 64  # members above which a bucket is split by the other segment
+
+_WIDTH = 64 // SEGMENTS
 
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _PART = 1 << 20
@@ -81,45 +85,77 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), of, f"doc_id {kind}, fingerprint long")
 
 
-def segment_balls(radius: int) -> list[int]:
-    """Signed masks that change up to ``radius`` bits of a fingerprint.
-
-    Radius 0 is the fingerprint itself, radius 1 adds every single bit of every
-    segment.
-    """
-    width = 64 // SEGMENTS
-    masks = [0]
-    if radius:
-        masks += [1 << (segment * width + bit) for segment in range(SEGMENTS) for bit in range(width)]
+def hamming_ball(width: int, radius: int) -> list[int]:
+    """Masks that change up to ``radius`` of the lowest ``width`` bits, as signed longs."""
+    masks = [sum(1 << bit for bit in bits) for n in range(radius + 1) for bits in combinations(range(width), n)]
     return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
 
 
-def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links (``a``, ``b``) that join all fingerprints at most ``max_bits`` (0 to 2) apart.
+def _spread(prints: DataFrame) -> DataFrame:
+    """Distinct fingerprints over all tasks.
 
-    Not every close pair gets a link of its own, but every close pair is joined
-    by links of at most ``max_bits``: the members of a key link to its smallest
-    member within ``max_bits // 2`` bits, to which all of them are that close.
+    A fingerprint is eight bytes but becomes dozens of keys. Adaptive execution
+    sizes tasks by the bytes before that, so the number of tasks is set here, by
+    another hash than that of distinct(), whose own shuffle would be reused.
     """
-    if not 0 <= max_bits <= 2:
-        raise ValueError("max_bits must be 0, 1 or 2")
-    near, far = max_bits // 2, (max_bits + 1) // 2
-    masks = F.array(*map(F.lit, segment_balls(far)))
-    # A fingerprint is eight bytes but becomes up to 65 keys. Adaptive execution
-    # sizes tasks by the bytes before that, so the number of tasks is set here, by
-    # another hash than that of distinct(), whose own shuffle would be reused.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = prints.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
-    keys = spread.select("fingerprint", F.explode(masks).alias("mask"))
-    member = F.col("fingerprint")
-    table = keys.groupBy(member.bitwiseXOR(F.col("mask")).alias("key")).agg(
-        F.min(F.when(F.bit_count("mask") <= near, member)).alias("centre"),
-        F.collect_list("fingerprint").alias("members"),
+    return prints.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
+
+
+def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, crowded: int = CROWDED) -> DataFrame:
+    """Links (``a``, ``b``) that join all fingerprints at most ``max_bits`` apart.
+
+    Every link is of at most ``max_bits``. A close pair has a link of its own or,
+    within a bucket of more than ``crowded`` members, is joined by several. Keys
+    per fingerprint grow fast with ``max_bits``: 35 on average for two or three
+    bits, over 500 from four on.
+    """
+    prints = _spread(prints)
+    segments = [
+        F.shiftrightunsigned("fingerprint", i * _WIDTH).bitwiseAND((1 << _WIDTH) - 1) + F.lit(i << _WIDTH)
+        for i in range(SEGMENTS)
+    ]
+    entries = prints.select("fingerprint", F.explode(F.array(*segments)).alias("bucket"))
+    full = entries.groupBy("bucket").count().where(F.col("count") > crowded).select("bucket")
+    table = entries.join(full, "bucket", "left_anti").select("bucket", F.col("fingerprint").alias("match"))
+    table = table.union(full.select("bucket", F.lit(None).cast("long")))  # one row for a crowded bucket
+
+    # Of two neighbouring buckets, the lower one searches the higher one.
+    ball = F.array(*map(F.lit, hamming_ball(_WIDTH, max_bits // SEGMENTS)))
+    searches = entries.select("fingerprint", F.col("bucket").alias("own"), F.explode(ball).alias("mask"))
+    searches = searches.select("fingerprint", "own", F.col("own").bitwiseXOR(F.col("mask")).alias("bucket"))
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("match")))
+    found = staged(
+        searches.where("bucket >= own")
+        .select("fingerprint", "bucket")
+        .join(table, "bucket")
+        .where(F.col("match").isNull() | ((F.col("fingerprint") != F.col("match")) & (distance <= max_bits)))
+        .select("fingerprint", "match"),
+        "matches",
     )
-    matches = table.where("size(members) > 1 and centre is not null").select(
-        F.explode("members").alias("a"), F.col("centre").alias("b")
+    links = found.where("match is not null").select(F.col("fingerprint").alias("a"), F.col("match").alias("b"))
+    return links.union(links_in_crowds(found.where("match is null"), max_bits))
+
+
+def links_in_crowds(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links (``a``, ``b``) that join close fingerprints without comparing them in pairs.
+
+    Each fingerprint goes to all points up to half of ``max_bits`` away, over all
+    segments. Two close ones always meet at a point, and few fit around it however
+    many near copies a text has: 65 for two bits. The members of a point link to
+    the smallest of the nearer ones, to which all are close.
+    """
+    near, far = max_bits // 2, (max_bits + 1) // 2
+    member, mask = F.col("fingerprint"), F.col("mask")
+    ball = F.array(*map(F.lit, hamming_ball(64, far)))
+    points = (
+        _spread(prints)
+        .select("fingerprint", F.explode(ball).alias("mask"))
+        .groupBy(member.bitwiseXOR(mask).alias("point"))
+        .agg(F.min(F.when(F.bit_count(mask) <= near, member)).alias("b"), F.collect_list(member).alias("members"))
     )
-    return matches.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
+    links = points.where("size(members) > 1 and b is not null").select(F.explode("members").alias("a"), "b")
+    return links.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
 
 
 def near_duplicate_groups(

@@ -82,14 +82,16 @@ def test_near_duplicate_groups(spark):
     assert {row.doc_id: (row.fingerprint, row.component_id) for row in got} == want
 
 
-@pytest.mark.parametrize("max_bits", [0, 1, 2])
-def test_close_fingerprints_lose_no_link(spark, max_bits):
+@pytest.mark.parametrize("crowded", [1, 8, 1000])  # all, some and no buckets are split
+@pytest.mark.parametrize("max_bits", [0, 1, 2, 3])
+def test_close_fingerprints_lose_no_link(spark, max_bits, crowded):
     rng = random.Random(max_bits)
     prints = [rng.getrandbits(64) for _ in range(30)]
     for _ in range(300):  # chains and clusters around them
         prints.append(rng.choice(prints) ^ 1 << rng.randrange(64) ^ (1 << rng.randrange(64) if rng.random() < 0.5 else 0))
     signed = {p - (1 << 64) if p >> 63 else p: p for p in prints}
-    links = simhash.close_fingerprints(spark.createDataFrame([(s,) for s in signed], "fingerprint long"), max_bits)
+    links = simhash.close_fingerprints(spark.createDataFrame([(s,) for s in signed], "fingerprint long"), max_bits, crowded)
+    assert all(0 < ((row.a ^ row.b) % (1 << 64)).bit_count() <= max_bits for row in links.collect())
     labels = {row.node: row.component for row in connected_components(links).collect()}
     assert {s: labels.get(s, s) for s in signed} == components_of(signed, max_bits)
 
