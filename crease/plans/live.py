@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crease.functions.schemas import BRONZE_SCHEMA, RECORD_SCHEMA
+from crease.functions.schemas import BRONZE_SCHEMA, EVENT_SCHEMA, RECORD_SCHEMA
 from crease.functions.formulas import is_outlier, runs_per_over
 from crease.operators import history, outliers, scoring
 from crease.operators.match_reports import FULL_INNINGS_BALLS
@@ -218,3 +218,11 @@ def live_unique_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     live.drain([ingest.start_bronze(events, f"{work}/bronze", f"{work}/checkpoint", DRAIN, partition_by=(), spread=0)])
     landed = sinks.read_table(spark, f"{work}/bronze", BRONZE_SCHEMA)
     return landed.groupBy("match_id").agg(F.count("*").alias("deliveries"))
+
+
+def live_replies_to_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each bowler of a match finishes an over after being hit for four or six."""
+    work = scratch.work_dir(spark, "replies-to-boundaries")
+    balls = live.balls_after_boundaries(ingest.bronze_events(feed_stream(spark, tables_dir)))
+    live.drain([ingest.start_bronze(balls, f"{work}/balls", f"{work}/checkpoint", DRAIN, partition_by=(), spread=0)])
+    return live.replies_to_boundaries(sinks.read_table(spark, f"{work}/balls", EVENT_SCHEMA))

@@ -10,7 +10,7 @@ import pytest
 from datetime import timedelta
 
 from builders import T0, delivery, events
-from crease.functions.schemas import BRONZE_SCHEMA
+from crease.functions.schemas import BRONZE_SCHEMA, EVENT_SCHEMA
 from crease.plans.deliveries import leading_batters
 from crease.plans.live import batting_alerts_now
 from crease.sources import codec, sinks, transport
@@ -225,3 +225,26 @@ def test_live_leaderboard_and_alerts_follow_every_batch(spark, scratch_dir):
         batch = live.batter_match_totals(ingest.bronze_events(spark.read.parquet(topic)))
         assert diff(spark_rows(leading_batters(now)), spark_rows(leading_batters(batch))) == ""
         assert spark_rows(batting_alerts_now(now)) == [("P3", "1001", rate, 2.47)]
+
+
+def test_replies_to_boundaries_join_records_of_different_batches(spark, scratch_dir):
+    topic, table = f"{scratch_dir}/topic", f"{scratch_dir}/balls"
+
+    def ball(number, runs, **kw):
+        return delivery(ball=number, runs_batter=runs, runs_total=runs, **kw)
+
+    four = ball(2, 4)
+    batches = [
+        [ball(1, 1), ball(4, 0), ball(5, 2)],  # before the boundary that two of them follow
+        [four, ball(1, 6, over=1), ball(2, 6, over=1, bowler="Y Bowl"), ball(3, 1, over=2)],
+        [four, ball(3, 0), ball(3, 3, over=1)],  # the boundary sent again; a late ball
+        [ball(6, 1, event_time=T0 + timedelta(minutes=16))],  # the key of another over, long after
+        [ball(6, 1, bowler=None), ball(None, 1)],
+    ]
+    for rows in batches:
+        publish(spark, topic, rows)
+        balls = live.balls_after_boundaries(ingest.bronze_events(transport.read_folder_stream(spark, topic)))
+        live.drain([ingest.start_bronze(balls, table, f"{scratch_dir}/cp", DRAIN, partition_by=(), spread=0)])
+    found = live.replies_to_boundaries(sinks.read_table(spark, table, EVENT_SCHEMA))
+    # balls 3, 4 and 5 of the first over, ball 3 of the second
+    assert spark_rows(found) == [("1001", "Z Bowl", 4, 5, 2, 7.5)]
