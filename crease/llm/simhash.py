@@ -125,10 +125,12 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, crowded: int
     searches = entries.select("fingerprint", F.col("bucket").alias("own"), F.explode(ball).alias("mask"))
     searches = searches.select("fingerprint", "own", F.col("own").bitwiseXOR(F.col("mask")).alias("bucket"))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("match")))
+    # Spark takes the searches to be as small as the fingerprints they come from and
+    # would broadcast them, so both sides are told to meet in a shuffle.
     found = staged(
         searches.where("bucket >= own")
         .select("fingerprint", "bucket")
-        .join(table, "bucket")
+        .join(table.hint("merge"), "bucket")
         .where(F.col("match").isNull() | ((F.col("fingerprint") != F.col("match")) & (distance <= max_bits)))
         .select("fingerprint", "match"),
         "matches",

@@ -96,6 +96,21 @@ def test_close_fingerprints_lose_no_link(spark, max_bits, crowded):
     assert {s: labels.get(s, s) for s in signed} == components_of(signed, max_bits)
 
 
+def test_searches_are_not_broadcast(spark, monkeypatch):
+    plans = {}
+
+    def noted(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return staged(df, purpose)
+
+    staged = simhash.staged
+    monkeypatch.setattr(simhash, "staged", noted)
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(20)], "doc_id long, text string")
+    simhash.near_duplicate_groups(docs).collect()
+    joins = [line for line in plans["matches"].splitlines() if "Join" in line and "Inner" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.exact_groups(none).collect() == []
