@@ -39,6 +39,26 @@ def test_bronze_restart_no_loss_no_repeat(spark, scratch_dir):
     assert sorted(r.match_id for r in got.select("match_id").distinct().collect()) == ["067", "1001"]
 
 
+def test_bronze_files_follow_the_rows_of_a_folder(spark, scratch_dir):
+    topic = f"{scratch_dir}/topic"
+    for over in range(8):
+        publish(spark, topic, [delivery(over=over, ball=b) for b in range(1, 7)])
+
+    def files(table):
+        ingest.ingest_bronze(transport.read_folder_stream(spark, topic), table, f"{table}-cp")
+        assert sinks.read_table(spark, table, BRONZE_SCHEMA).count() == 48
+        return len(spark.read.parquet(table).inputFiles())
+
+    assert files(f"{scratch_dir}/few-rows") == 1
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1000")
+    try:
+        assert files(f"{scratch_dir}/many-rows") > 1
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_live_totals_equal_batch_with_late_rows(spark, scratch_dir):
     topic = f"{scratch_dir}/topic"
     batch1 = [delivery(ball=b, runs_batter=1, runs_total=1) for b in range(1, 7)]
