@@ -5,6 +5,8 @@ The deliveries here are made up for the tests.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from builders import delivery, events
 from crease.functions.schemas import ALERT_COLUMNS, ALERT_SCHEMA, SILVER_SCHEMA
 from crease.operators import conform, outliers, scoring
@@ -21,6 +23,19 @@ def test_zero_padded_and_null_partitions_survive(spark, scratch_dir):
     assert back.schema == SILVER_SCHEMA
 
 
+def test_one_writer_makes_all_folders_of_a_match(spark, scratch_dir):
+    ev = events(spark, [delivery(match_id=f"{m}", team=t) for m in range(40) for t in ("Reds", "Blues")])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        refresh.write_silver(ev, f"{scratch_dir}/silver")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = list(Path(scratch_dir).glob("silver/*/*/*"))
+    writers = {(f.parent.parent.name, f.name.split("-")[1]) for f in files}
+    assert len(files) == 80 and len(writers) == 40
+    assert not list(Path(scratch_dir).glob("silver/*/*/.*.crc"))
+
+
 def test_empty_alerts_round_trip_keeps_columns(spark, scratch_dir):
     batters = spark.createDataFrame([], "player_name string, match_id string, total_runs bigint, balls_faced bigint, strike_rate double")
     bowlers = spark.createDataFrame([], "player_name string, match_id string, runs_conceded bigint, legal_balls_bowled bigint, overs_bowled double, economy_rate double")
