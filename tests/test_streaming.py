@@ -12,7 +12,7 @@ from datetime import timedelta
 from builders import T0, delivery, events
 from crease.functions.schemas import BRONZE_SCHEMA, EVENT_SCHEMA
 from crease.plans.deliveries import leading_batters
-from crease.plans.live import batting_alerts_now
+from crease.plans.live import batting_alerts_now, live_scoreboard
 from crease.sources import codec, sinks, transport
 from crease.streaming import ingest, live
 from crease.streaming.ingest import DRAIN
@@ -143,6 +143,15 @@ def test_changelog_restart_equals_batch(spark, scratch_dir):
     assert diff(spark_rows(got), spark_rows(batch)) == ""
 
 
+def test_scoreboard_totals_do_not_list_the_raw_table(spark, scratch_dir, monkeypatch):
+    rows = [delivery(match_id=m, ball=b, batsman=f"P{b % 2}") for m in ("1", "2") for b in range(1, 7)]
+    publish(spark, f"{scratch_dir}/feed_records.parquet", rows[:9])
+    publish(spark, f"{scratch_dir}/feed_records.parquet", rows[9:])
+    monkeypatch.delattr(live, "bronze_stream")
+    got = dict(spark_rows(live_scoreboard(spark, scratch_dir)))
+    assert got == {"bronze": 12, "team": 2, "batters": 4, "bowlers": 2}
+
+
 def test_totals_from_bronze_equal_totals_from_topic(spark, scratch_dir):
     topic = f"{scratch_dir}/topic"
     rows = [delivery(ball=b, batsman=f"P{b % 3}", bowler=f"B{b % 2}", runs_batter=b % 5, runs_total=b % 5,
