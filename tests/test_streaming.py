@@ -273,7 +273,7 @@ def test_replies_to_boundaries_join_records_of_different_batches(spark, scratch_
     for rows in batches:
         publish(spark, topic, rows)
         balls = live.balls_after_boundaries(ingest.bronze_events(transport.read_folder_stream(spark, topic)))
-        live.drain([ingest.start_bronze(balls, table, f"{scratch_dir}/cp", DRAIN, partition_by=(), spread=0)])
+        live.drain([ingest.start_bronze(balls, table, f"{scratch_dir}/cp", DRAIN, partition_by=())])
     found = live.replies_to_boundaries(sinks.read_table(spark, table, EVENT_SCHEMA))
     # balls 3, 4 and 5 of the first over, ball 3 of the second
     assert spark_rows(found) == [("1001", "Z Bowl", 4, 5, 2, 7.5)]
