@@ -9,6 +9,7 @@ import pytest
 
 from builders import T0, delivery, events
 from crease.functions.schemas import EVENT_COLUMNS, SILVER_SCHEMA
+from crease.operators import copies
 from crease.operators.chases import with_win_chance
 from crease.plans import documents, refresh
 from crease.sources.sinks import read_table
@@ -29,6 +30,16 @@ def test_copies_are_set_aside_and_a_rerun_changes_nothing(spark, scratch_dir):
         assert spark.read.parquet(f"{scratch_dir}/gold/batters").first()["balls_faced"] == 3
 
 
+def test_events_are_not_shuffled_to_find_copies(spark, capsys):
+    rows = [delivery(ball=b, event_time=T0.replace(hour=h)) for b, hours in ((1, (14,)), (2, (15, 14)), (3, (14, 16, 15))) for h in hours]
+    landed = events(spark, rows)
+    aside = copies.set_aside(landed, copies.sent_deliveries(landed))
+    assert sorted((row.ball, row.event_time.hour) for row in aside.collect()) == [(2, 15), (3, 15), (3, 16)]
+    aside.explain()
+    _, joined, below = capsys.readouterr().out.partition("BroadcastHashJoin")
+    assert joined and "Exchange hashpartitioning" not in below.partition("Scan")[0]
+
+
 def test_win_chances(spark, data_root):
     table = documents.chase_win_chances(spark, str(data_root / "sf0.1")).toPandas()
     won = table.chasers_won.astype(float)
