@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crease.functions.schemas import BRONZE_SCHEMA
 from crease.operators import chases, identities, innings_sequences, match_reports, player_records
@@ -101,7 +102,11 @@ def player_identity_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{scratch.work_dir(spark, 'player-identities')}/deliveries"
     offers = identities.offered_identifiers(tables.match_docs(spark, tables_dir, identities.OFFER_FIELDS))
     found = identities.linked_deliveries(tables.ball_events(spark, tables_dir), offers)
-    found.write.partitionBy("linked").parquet(path)
+    # A partitioned write would first sort each task's rows, wide by now, in its memory.
+    named = scratch.staged(found, "named-deliveries")
+    for linked in (True, False):
+        part = named.where(F.col("linked") == linked).drop("linked")
+        sinks.write_table(part, f"{path}/linked={str(linked).lower()}")
     return identities.identity_links(sinks.read_table(spark, path, found.schema))
 
 

@@ -8,10 +8,12 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from builders import delivery, events
 from crease.functions.schemas import MATCH_DOC_SCHEMA
 from crease.operators import audits, expectation, match_reports
+from crease.plans.documents import player_identity_links
 from crease.plans.live import chases
 from crease.sources.tables import read_match_json
 from frames import spark_rows
@@ -95,6 +97,28 @@ def test_registry_tells_apart_players_who_share_a_name(spark):
     }
 
 
+def test_linked_deliveries_are_set_apart_without_sorting_them(spark, tmp_path, monkeypatch):
+    sides = [{"team": "Red", "names": ["Ann", "Bea"]}, {"team": "Blue", "names": ["Zed"]}]
+    people = [{"name": n, "identifier": i} for n, i in (("Ann", "p1"), ("Bea", "p2"), ("Zed", "p3"))]
+    documents(spark, document("a", 1, [], players=sides, registry=people)).write.parquet(f"{tmp_path}/match_docs.parquet")
+    known = {"batsman": "Ann", "non_striker": "Bea", "bowler": "Zed"}
+    rows = [delivery(**known), delivery(**known | {"batsman": "Cy"}), delivery(**known | {"inning": "Blue", "batsman": "Zed", "non_striker": None, "bowler": "Ann"})]
+    events(spark, rows).write.parquet(f"{tmp_path}/ball_events.parquet")
+
+    def sorting(*_):
+        raise AssertionError("a partitioned write sorts the rows of each task in memory")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", sorting)
+    links = player_identity_links(spark, str(tmp_path))
+    assert set(spark_rows(links)) == {
+        ("Red", "Ann", 2, ("p1",), "linked"), ("Red", "Bea", 2, ("p2",), "linked"),
+        ("Red", "Cy", 1, (), "unknown"), ("Blue", "Zed", 3, ("p3",), "linked"),
+    }
+    table = links.inputFiles()[0].partition("/linked=")[0]
+    kept = spark.read.parquet(table).groupBy("linked").count()
+    assert set(spark_rows(kept)) == {("true", 2), ("false", 1)}
+
+
 def test_json_documents_keep_players_and_registry(spark, tmp_path):
     info = {"players": {"Red": ["Ann"]}, "registry": {"people": {"Ann": "p1"}}}
     (tmp_path / "1.json").write_text(json.dumps({"info": info, "innings": []}, indent=1))
