@@ -36,6 +36,15 @@ def test_one_writer_makes_all_folders_of_a_match(spark, scratch_dir):
     assert not list(Path(scratch_dir).glob("silver/*/*/.*.crc"))
 
 
+def test_small_partitioned_write_is_shared_by_several_tasks(spark, scratch_dir):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    refresh.write_silver(events(spark, [delivery(match_id=f"{m}") for m in range(40)]), f"{scratch_dir}/silver")
+    files = list(Path(scratch_dir).glob("silver/*/*/*"))
+    assert len(files) == 40 and len({f.name.split("-")[1] for f in files}) > 4
+    assert spark.conf.get(key) == before
+
+
 def test_empty_alerts_round_trip_keeps_columns(spark, scratch_dir):
     batters = spark.createDataFrame([], "player_name string, match_id string, total_runs bigint, balls_faced bigint, strike_rate double")
     bowlers = spark.createDataFrame([], "player_name string, match_id string, runs_conceded bigint, legal_balls_bowled bigint, overs_bowled double, economy_rate double")
