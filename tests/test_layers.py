@@ -11,7 +11,7 @@ from builders import delivery, events
 from crease.functions.schemas import ALERT_COLUMNS, ALERT_SCHEMA, SILVER_SCHEMA
 from crease.operators import conform, outliers, scoring
 from crease.plans import refresh
-from crease.sources import sinks
+from crease.sources import codec, sinks, transport
 from frames import diff, spark_rows
 
 
@@ -85,6 +85,17 @@ def test_upsert_replaces_only_touched_partitions(spark, scratch_dir):
     assert diff(spark_rows(got), spark_rows(want)) == ""
 
 
+def test_upsert_lists_the_table_once(spark, scratch_dir, monkeypatch):
+    rows = events(spark, [delivery(match_id="1"), delivery(match_id="2")])
+    rows.write.parquet(f"{scratch_dir}/ball_events.parquet")
+    transport.publish_to_folder(codec.encode_events(rows.where("match_id = 2")), f"{scratch_dir}/feed_records.parquet")
+    listed = []
+    read = refresh.read_table
+    monkeypatch.setattr(refresh, "read_table", lambda *a: listed.append(a[1]) or read(*a))
+    assert refresh.silver_partition_upsert(spark, scratch_dir).count() == 2
+    assert len(listed) == 1
+
+
 def test_touched_match_refresh_equals_full_rebuild(spark):
     old = [delivery(match_id=m, ball=b, batsman=f"P{b % 2}", runs_batter=b, runs_total=b) for m in ("1", "2", None) for b in range(1, 5)]
     new = [delivery(match_id="2", ball=7, batsman="P9", runs_batter=3, runs_total=3), delivery(match_id=None, ball=8, batsman="P1")]
