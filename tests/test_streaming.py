@@ -8,6 +8,7 @@ from __future__ import annotations
 import pytest
 
 from datetime import timedelta
+from pathlib import Path
 
 from builders import T0, delivery, events
 from crease.functions.schemas import BRONZE_SCHEMA, EVENT_SCHEMA
@@ -39,6 +40,17 @@ def test_bronze_restart_no_loss_no_repeat(spark, scratch_dir):
     assert sorted(r.match_id for r in got.select("match_id").distinct().collect()) == ["067", "1001"]
 
 
+def test_bronze_folders_get_their_files_from_many_tasks(spark, scratch_dir):
+    topic, table = f"{scratch_dir}/topic", f"{scratch_dir}/bronze"
+    publish(spark, topic, [delivery(match_id=f"{m}") for m in range(40)])
+    ingest.ingest_bronze(transport.read_folder_stream(spark, topic), table, f"{scratch_dir}/cp")
+    files = list(Path(table).glob("match_id=*/*/*"))
+    assert sinks.read_table(spark, table, BRONZE_SCHEMA).count() == 40
+    assert len(files) == 40 and len({f.name.split("-")[1] for f in files}) > 4
+    assert not list(Path(table).glob("match_id=*/*/.*.crc"))
+    assert spark.conf.get("fs.file.impl", None) is None
+
+
 def test_bronze_files_follow_the_rows_of_a_folder(spark, scratch_dir):
     topic = f"{scratch_dir}/topic"
     for over in range(8):
